@@ -50,8 +50,13 @@ def with_counted(pages: DataFrame) -> DataFrame:
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
-    """Only the latest attempt of each slice, with ``reason`` and decoded ``rows``."""
-    return with_reason(with_counted(pages).filter("counted").drop("counted"))
+    """Only the latest attempt of each slice, with ``reason`` and decoded ``rows``.
+
+    The slice bounds are renamed ``slice_start_ms`` and ``slice_end_ms`` so they
+    never clash with a request's range."""
+    p = with_counted(pages).filter("counted").drop("counted")
+    p = p.withColumnsRenamed({"start_ms": "slice_start_ms", "end_ms": "slice_end_ms"})
+    return with_reason(p)
 
 
 def quarantine(pages: DataFrame) -> DataFrame:

@@ -1,0 +1,8 @@
+"""SQL restatements of queries, over views named after the tables, used to test the jobs.
+
+Each statement says what its query returns in plain SQL (DuckDB dialect).
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
