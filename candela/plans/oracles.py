@@ -1,8 +1,168 @@
-"""SQL restatements of queries, over views named after the tables, used to test the jobs.
+"""SQL restatements of queries, over views named after the tables (DuckDB dialect).
 
-Each statement says what its query returns in plain SQL (DuckDB dialect).
+Each statement says in plain SQL what its query returns; tests compare the
+Spark job with it on the same tables. Timestamps are compared as UTC.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+CLEAN_INPUT = """
+    SELECT row_id, CASE WHEN isnan(column1) THEN NULL ELSE column1 END AS column1,
+           CASE WHEN isnan(column2) THEN NULL ELSE column2 END AS column2, column3, target
+    FROM training_rows"""
+
+KEPT_ROWS = f"""
+    SELECT min(row_id) AS row_id, column1, column2, column3, target
+    FROM ({CLEAN_INPUT}) GROUP BY column1, column2, column3, target"""
+
+FILLED_ROWS = f"""
+    SELECT row_id,
+      last_value(column1 IGNORE NULLS) OVER w AS column1,
+      last_value(column2 IGNORE NULLS) OVER w AS column2,
+      last_value(column3 IGNORE NULLS) OVER w AS column3, target
+    FROM ({KEPT_ROWS})
+    WINDOW w AS (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+UNIQUE_TRADES = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_id) AS rn FROM trades) WHERE rn = 1"
+
+MINUTE_CANDLES = f"""
+    SELECT CAST(date_trunc('minute', ts) AS TIMESTAMP) AS fecha_hora_apertura_dt,
+      CAST(first(price ORDER BY ts, trade_id) AS DOUBLE) AS monto_apertura_val,
+      CAST(max(price) AS DOUBLE) AS monto_maximo_val, CAST(min(price) AS DOUBLE) AS monto_minimo_val,
+      CAST(last(price ORDER BY ts, trade_id) AS DOUBLE) AS monto_cierre_val,
+      CAST(sum(quantity) AS DOUBLE) AS volumen_criptomoneda_negociado_val,
+      CAST(date_trunc('minute', ts) AS TIMESTAMP) + INTERVAL 59999 MILLISECOND AS fecha_hora_cierre_dt,
+      CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) AS volumen_moneda_negociado_val,
+      CAST(count(*) AS BIGINT) AS cantidad_operaciones_val,
+      CAST(coalesce(sum(CASE WHEN taker_buy THEN quantity END), 0) AS DOUBLE) AS volumen_criptomoneda_comprado_val,
+      CAST(coalesce(sum(CASE WHEN taker_buy THEN CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8)) END), 0) AS DOUBLE) AS volumen_moneda_comprado_val,
+      symbol AS par_cd, '1m' AS intervalo_cd
+    FROM ({UNIQUE_TRADES}) GROUP BY symbol, date_trunc('minute', ts)"""
+
+ORACLES: dict[str, str] = {
+    "resume_cursor": """
+        SELECT par_cd, intervalo_cd, CAST(epoch_ms(max(fecha_hora_apertura_dt)) + 1 AS BIGINT) AS next_start_ms,
+               CAST(count(*) AS BIGINT) AS rows
+        FROM candles GROUP BY par_cd, intervalo_cd""",
+    "candle_key_conflicts": """
+        SELECT par_cd, intervalo_cd, CAST(fecha_hora_apertura_dt AS TIMESTAMP) AS fecha_hora_apertura_dt,
+               CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_versions, count(*) > 1 AS conflict
+        FROM (SELECT *, count(*) AS n FROM candles GROUP BY ALL)
+        GROUP BY par_cd, intervalo_cd, fecha_hora_apertura_dt HAVING sum(n) > 1""",
+    "candle_table_summary": """
+        SELECT par_cd, intervalo_cd, CAST(sum(n) AS BIGINT) AS n_rows,
+               CAST(count(DISTINCT fecha_hora_apertura_dt) AS BIGINT) AS n_candles,
+               CAST(sum(n) - count(*) AS BIGINT) AS n_copies,
+               CAST(min(fecha_hora_apertura_dt) AS TIMESTAMP) AS first_open,
+               CAST(max(fecha_hora_apertura_dt) AS TIMESTAMP) AS last_open,
+               CAST(sum(CAST(volumen_criptomoneda_negociado_val AS DECIMAL(38, 12))) AS DOUBLE) AS total_volume
+        FROM (SELECT *, count(*) AS n FROM candles GROUP BY ALL) GROUP BY par_cd, intervalo_cd""",
+    "first_candles_per_series": """
+        SELECT par_cd, intervalo_cd, fecha_hora_apertura_dt, CAST(rank AS INTEGER) AS rank, monto_cierre_val FROM (
+          SELECT par_cd, intervalo_cd, CAST(fecha_hora_apertura_dt AS TIMESTAMP) AS fecha_hora_apertura_dt,
+                 max(monto_cierre_val) AS monto_cierre_val,
+                 row_number() OVER (PARTITION BY par_cd, intervalo_cd ORDER BY fecha_hora_apertura_dt) AS rank
+          FROM candles GROUP BY par_cd, intervalo_cd, fecha_hora_apertura_dt) WHERE rank <= 1000""",
+    "candle_gap_report": """
+        WITH c AS (
+          SELECT par_cd, intervalo_cd, epoch_ms(fecha_hora_apertura_dt) AS ms,
+                 CASE intervalo_cd WHEN '1m' THEN 60000 WHEN '5m' THEN 300000 WHEN '15m' THEN 900000
+                   WHEN '1h' THEN 3600000 WHEN '4h' THEN 14400000 WHEN '1d' THEN 86400000 END AS w
+          FROM candles),
+        s AS (SELECT par_cd, intervalo_cd, w, min(ms) AS f, max(ms) AS l FROM c WHERE w IS NOT NULL GROUP BY ALL),
+        grid AS (SELECT par_cd, intervalo_cd, w, f, unnest(generate_series(0, (l - f) // w)) AS k FROM s),
+        present AS (SELECT DISTINCT c.par_cd, c.intervalo_cd, (c.ms - s.f) // s.w AS k FROM c JOIN s
+                    USING (par_cd, intervalo_cd) WHERE (c.ms - s.f) % s.w = 0),
+        missing AS (SELECT * FROM grid ANTI JOIN present USING (par_cd, intervalo_cd, k)),
+        runs AS (SELECT *, k - row_number() OVER (PARTITION BY par_cd, intervalo_cd ORDER BY k) AS g FROM missing)
+        SELECT par_cd, intervalo_cd, CAST(make_timestamp((f + min(k) * w) * 1000) AS TIMESTAMP) AS gap_start,
+               CAST(make_timestamp((f + max(k) * w) * 1000) AS TIMESTAMP) AS gap_end, CAST(count(*) AS BIGINT) AS n_missing
+        FROM runs GROUP BY par_cd, intervalo_cd, f, w, g""",
+    "candles_at_interval": MINUTE_CANDLES,
+    "trade_dedup_report": """
+        SELECT symbol, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_rows,
+               CAST(count(DISTINCT trade_id) AS BIGINT) AS n_trades,
+               CAST(count(*) - count(DISTINCT trade_id) AS BIGINT) AS n_copies
+        FROM trades GROUP BY symbol, CAST(ts AS DATE)""",
+    "daily_taker_share": f"""
+        SELECT symbol, CAST(ts AS DATE) AS day, CAST(sum(quantity) AS DOUBLE) AS volume,
+               CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) AS quote_volume,
+               CAST(coalesce(sum(CASE WHEN taker_buy THEN quantity END), 0) AS DOUBLE) / CAST(sum(quantity) AS DOUBLE) AS taker_share,
+               CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) / CAST(sum(quantity) AS DOUBLE) AS vwap,
+               CAST(count(*) AS BIGINT) AS n_trades
+        FROM ({UNIQUE_TRADES}) GROUP BY symbol, CAST(ts AS DATE)""",
+    "top_symbols_by_quote_volume": f"""
+        SELECT CAST(rank AS INTEGER) AS rank, symbol, quote_volume FROM (
+          SELECT symbol, CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) AS quote_volume,
+                 row_number() OVER (ORDER BY sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) DESC, symbol) AS rank
+          FROM ({UNIQUE_TRADES}) GROUP BY symbol) WHERE rank <= 10""",
+    "prediction_accuracy": """
+        SELECT CAST(count(prediction) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE prediction = label) AS BIGINT) AS correct,
+               coalesce(count(*) FILTER (WHERE prediction = label) / nullif(count(prediction), 0), 0.0) AS accuracy,
+               CAST(count(*) FILTER (WHERE prediction IS NULL) AS BIGINT) AS n_null
+        FROM predictions""",
+    "confusion_matrix": """
+        WITH p AS (SELECT label, prediction FROM predictions WHERE prediction IS NOT NULL),
+        c AS (SELECT label AS k FROM p UNION SELECT prediction FROM p)
+        SELECT a.k AS label, b.k AS prediction, CAST(count(p.label) AS BIGINT) AS count
+        FROM c a CROSS JOIN c b LEFT JOIN p ON p.label = a.k AND p.prediction = b.k GROUP BY a.k, b.k""",
+    "drop_duplicate_training_rows": KEPT_ROWS,
+    "forward_fill_training": f"""
+        SELECT row_id,
+          last_value(column1 IGNORE NULLS) OVER w AS column1,
+          last_value(column2 IGNORE NULLS) OVER w AS column2,
+          last_value(column3 IGNORE NULLS) OVER w AS column3, target
+        FROM ({CLEAN_INPUT})
+        WINDOW w AS (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+    "clean_training_rows": FILLED_ROWS,
+    "add_features": """
+        SELECT row_id, column1, column2, column3, target,
+          (CASE WHEN isnan(column1) THEN NULL ELSE column1 END) * (CASE WHEN isnan(column2) THEN NULL ELSE column2 END) AS feature1,
+          CAST(column3 AS BIGINT) * CAST(column3 AS BIGINT) AS feature2
+        FROM training_rows""",
+    "train_test_split": f"""
+        SELECT row_id, CASE WHEN md5('42:' || CAST(row_id AS VARCHAR)) < '33333333' THEN 'test' ELSE 'train' END AS side
+        FROM ({FILLED_ROWS})""",
+    "train_test_split_exact": f"""
+        SELECT row_id, CASE WHEN rk <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS side FROM (
+          SELECT row_id, row_number() OVER (ORDER BY md5('42:' || CAST(row_id AS VARCHAR)), row_id) AS rk,
+                 count(*) OVER () AS n
+          FROM ({FILLED_ROWS}))""",
+    "minmax_normalize_training": f"""
+        WITH t AS ({CLEAN_INPUT}),
+        s AS (SELECT min(column1) a1, max(column1) b1, min(column2) a2, max(column2) b2,
+                     min(column3) a3, max(column3) b3 FROM t)
+        SELECT row_id,
+          CASE WHEN column1 IS NULL THEN NULL WHEN b1 = a1 THEN 0.0 ELSE (column1 - a1) / (b1 - a1) END AS column1,
+          CASE WHEN column2 IS NULL THEN NULL WHEN b2 = a2 THEN 0.0 ELSE (column2 - a2) / (b2 - a2) END AS column2,
+          CASE WHEN column3 IS NULL THEN NULL WHEN b3 = a3 THEN 0.0 ELSE (column3 - a3) / (b3 - a3) END AS column3,
+          target
+        FROM t, s""",
+    "fetch_retry_summary": """
+        WITH r AS (SELECT DISTINCT request_id FROM kline_requests),
+        p AS (SELECT *, row_number() OVER (PARTITION BY request_id, page_no ORDER BY fetched_at DESC, page_id DESC) AS rk
+              FROM kline_pages),
+        a AS (SELECT request_id, count(*) AS n_attempts, count(*) FILTER (WHERE status = 429) AS n_429,
+                     count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx,
+                     count(*) FILTER (WHERE status <> 200 AND status <> 429 AND NOT status BETWEEN 500 AND 599) AS n_other_failed,
+                     count(DISTINCT page_no) AS n_slices, count(*) FILTER (WHERE rk = 1 AND status = 200) AS n_slices_ok,
+                     min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+              FROM p GROUP BY request_id)
+        SELECT r.request_id, CAST(coalesce(n_attempts, 0) AS BIGINT) AS n_attempts, CAST(coalesce(n_429, 0) AS BIGINT) AS n_429,
+               CAST(coalesce(n_5xx, 0) AS BIGINT) AS n_5xx, CAST(coalesce(n_other_failed, 0) AS BIGINT) AS n_other_failed,
+               CAST(coalesce(n_slices, 0) AS BIGINT) AS n_slices,
+               CAST(coalesce(n_attempts, 0) - coalesce(n_slices, 0) AS BIGINT) AS n_retries,
+               CAST(coalesce(n_slices_ok, 0) AS BIGINT) AS n_slices_ok,
+               CAST(first_fetch AS TIMESTAMP) AS first_fetch, CAST(last_fetch AS TIMESTAMP) AS last_fetch,
+               coalesce(n_slices, 0) > 0 AND coalesce(n_slices_ok, 0) = coalesce(n_slices, 0) AS all_ok
+        FROM r LEFT JOIN a USING (request_id)""",
+    "candle_upsert_from_trades": f"""
+        WITH n AS ({MINUTE_CANDLES})
+        SELECT CAST(fecha_hora_apertura_dt AS TIMESTAMP) AS fecha_hora_apertura_dt, monto_apertura_val, monto_maximo_val,
+               monto_minimo_val, monto_cierre_val, volumen_criptomoneda_negociado_val,
+               CAST(fecha_hora_cierre_dt AS TIMESTAMP) AS fecha_hora_cierre_dt, volumen_moneda_negociado_val,
+               cantidad_operaciones_val, volumen_criptomoneda_comprado_val, volumen_moneda_comprado_val, par_cd, intervalo_cd
+        FROM candles c WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.par_cd = c.par_cd AND n.intervalo_cd = c.intervalo_cd
+                                         AND n.fecha_hora_apertura_dt = CAST(c.fecha_hora_apertura_dt AS TIMESTAMP))
+        UNION ALL SELECT * FROM n""",
+}
