@@ -44,7 +44,11 @@ def forward_fill(df: DataFrame, order_by: str, columns: list[str],
     ``order_by div bucket_rows`` (at most ``bucket_rows`` rows each, as keys are
     unique) and filled inside each bucket by a window; the carry into each
     bucket comes from the same procedure applied to the one-row-per-bucket
-    table of last values, so no task ever holds more than one bucket."""
+    table of last values, so no task ever holds more than one bucket.
+    Each level shrinks the key range by ``bucket_rows / 2``, so ``bucket_rows``
+    must be at least 8."""
+    if bucket_rows < 8:
+        raise ValueError("bucket_rows must be at least 8")
     bucket = F.floor(F.col(order_by) / F.lit(bucket_rows)).cast("bigint")
     b = df.withColumn("__bucket", bucket)
     w = (Window.partitionBy("__bucket").orderBy(order_by)

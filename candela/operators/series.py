@@ -15,6 +15,8 @@ def exclusive_prefix_sum(df: DataFrame, key: str, value: str, out: str,
     Rows are summed inside buckets of ``key div bucket_rows`` by a window; the
     offset of each bucket is the same sum over the one-row-per-bucket totals,
     computed recursively, so every window partition stays bounded."""
+    if bucket_rows < 2:
+        raise ValueError("bucket_rows must be at least 2")
     b = F.floor(F.col(key) / F.lit(bucket_rows)).cast("bigint")
     d = df.withColumn("__b", b)
     w = Window.partitionBy("__b").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
