@@ -22,7 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # Unset: the warehouse folder is the other location a cluster shares by design.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_candela_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
