@@ -16,6 +16,8 @@ from candela.schema import (
 )
 
 SERIES = [SYMBOL, INTERVAL]
+# Grid slots per ordered bucket in the gap report: bounds the rows one window task sorts.
+GAP_BUCKET_SLOTS = 1 << 12
 
 
 def unique_trades(trades: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def gap_report(candles: DataFrame) -> DataFrame:
 
     The grid is first + k * width up to the last open time; a stored time off
     the grid fills no slot. Only the distinct on-grid slots of each series are
-    sorted, never the raw rows."""
+    sorted, never the raw rows, and never a whole series in one task."""
     width = tf.width_ms_of(F.col(INTERVAL), tf.STORED_WIDTHS_MS)
     t = (candles.select(SYMBOL, INTERVAL, tf.epoch_ms(F.col(OPEN_TIME)).alias("ms"), width.alias("w"))
          .filter(F.col("w").isNotNull()))
@@ -147,9 +149,15 @@ def gap_report(candles: DataFrame) -> DataFrame:
     # A sentinel slot just past the last grid point closes a trailing run.
     ends = span.select(SYMBOL, INTERVAL, "w", "first",
                        (F.floor((F.col("last") - F.col("first")) / F.col("w")) + 1).cast("bigint").alias("k"))
-    allk = slots.unionByName(ends)
-    w = Window.partitionBy(SYMBOL, INTERVAL).orderBy("k")
-    runs = (allk.withColumn("prev", F.lag("k").over(w))
+    allk = slots.unionByName(ends).withColumn("b", F.floor(F.col("k") / GAP_BUCKET_SLOTS))
+    # lag() runs inside buckets of at most GAP_BUCKET_SLOTS slots; the first slot of a bucket
+    # takes the last slot of the previous non-empty bucket from a table of one row per bucket.
+    inner = allk.withColumn("prev", F.lag("k").over(Window.partitionBy(SYMBOL, INTERVAL, "b").orderBy("k")))
+    last = allk.groupBy(SYMBOL, INTERVAL, "b").agg(F.max("k").alias("last_k"))
+    carry = last.select(SYMBOL, INTERVAL, "b",
+                        F.lag("last_k").over(Window.partitionBy(SYMBOL, INTERVAL).orderBy("b")).alias("carry"))
+    runs = (inner.join(carry, [SYMBOL, INTERVAL, "b"])
+            .withColumn("prev", F.coalesce(F.col("prev"), F.col("carry")))
             .filter(F.col("prev").isNotNull() & (F.col("k") - F.col("prev") > 1)))
     return runs.select(
         SYMBOL, INTERVAL,
