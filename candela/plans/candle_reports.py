@@ -135,3 +135,98 @@ def approx_active_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return tr.heavy_symbols(table(spark, folder, "trades"))
+
+
+# What the jobs above return, restated in SQL (DuckDB dialect) over views named after the
+# tables; tests run each job and its statement on the same tables and compare. Timestamps are UTC.
+
+UNIQUE_TRADES_SQL = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_id) AS rn FROM trades) WHERE rn = 1"
+
+MINUTE_CANDLES_SQL = f"""
+    SELECT CAST(date_trunc('minute', ts) AS TIMESTAMP) AS fecha_hora_apertura_dt,
+      CAST(first(price ORDER BY ts, trade_id) AS DOUBLE) AS monto_apertura_val,
+      CAST(max(price) AS DOUBLE) AS monto_maximo_val, CAST(min(price) AS DOUBLE) AS monto_minimo_val,
+      CAST(last(price ORDER BY ts, trade_id) AS DOUBLE) AS monto_cierre_val,
+      CAST(sum(quantity) AS DOUBLE) AS volumen_criptomoneda_negociado_val,
+      CAST(date_trunc('minute', ts) AS TIMESTAMP) + INTERVAL 59999 MILLISECOND AS fecha_hora_cierre_dt,
+      CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) AS volumen_moneda_negociado_val,
+      CAST(count(*) AS BIGINT) AS cantidad_operaciones_val,
+      CAST(coalesce(sum(CASE WHEN taker_buy THEN quantity END), 0) AS DOUBLE) AS volumen_criptomoneda_comprado_val,
+      CAST(coalesce(sum(CASE WHEN taker_buy THEN CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8)) END), 0) AS DOUBLE) AS volumen_moneda_comprado_val,
+      symbol AS par_cd, '1m' AS intervalo_cd
+    FROM ({UNIQUE_TRADES_SQL}) GROUP BY symbol, date_trunc('minute', ts)"""
+
+RESUME_CURSOR_SQL = """
+    SELECT par_cd, intervalo_cd, CAST(epoch_ms(max(fecha_hora_apertura_dt)) + 1 AS BIGINT) AS next_start_ms,
+           CAST(count(*) AS BIGINT) AS rows
+    FROM candles GROUP BY par_cd, intervalo_cd"""
+
+CANDLE_KEY_CONFLICTS_SQL = """
+    SELECT par_cd, intervalo_cd, CAST(fecha_hora_apertura_dt AS TIMESTAMP) AS fecha_hora_apertura_dt,
+           CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_versions, count(*) > 1 AS conflict
+    FROM (SELECT *, count(*) AS n FROM candles GROUP BY ALL)
+    GROUP BY par_cd, intervalo_cd, fecha_hora_apertura_dt HAVING sum(n) > 1"""
+
+CANDLE_TABLE_SUMMARY_SQL = """
+    SELECT par_cd, intervalo_cd, CAST(sum(n) AS BIGINT) AS n_rows,
+           CAST(count(DISTINCT fecha_hora_apertura_dt) AS BIGINT) AS n_candles,
+           CAST(sum(n) - count(*) AS BIGINT) AS n_copies,
+           CAST(min(fecha_hora_apertura_dt) AS TIMESTAMP) AS first_open,
+           CAST(max(fecha_hora_apertura_dt) AS TIMESTAMP) AS last_open,
+           CAST(sum(CAST(volumen_criptomoneda_negociado_val AS DECIMAL(38, 12))) AS DOUBLE) AS total_volume
+    FROM (SELECT *, count(*) AS n FROM candles GROUP BY ALL) GROUP BY par_cd, intervalo_cd"""
+
+FIRST_CANDLES_PER_SERIES_SQL = """
+    SELECT par_cd, intervalo_cd, fecha_hora_apertura_dt, CAST(rank AS INTEGER) AS rank, monto_cierre_val FROM (
+      SELECT par_cd, intervalo_cd, CAST(fecha_hora_apertura_dt AS TIMESTAMP) AS fecha_hora_apertura_dt,
+             max(monto_cierre_val) AS monto_cierre_val,
+             row_number() OVER (PARTITION BY par_cd, intervalo_cd ORDER BY fecha_hora_apertura_dt) AS rank
+      FROM candles GROUP BY par_cd, intervalo_cd, fecha_hora_apertura_dt) WHERE rank <= 1000"""
+
+CANDLE_GAP_REPORT_SQL = """
+    WITH c AS (
+      SELECT par_cd, intervalo_cd, epoch_ms(fecha_hora_apertura_dt) AS ms,
+             CASE intervalo_cd WHEN '1m' THEN 60000 WHEN '5m' THEN 300000 WHEN '15m' THEN 900000
+               WHEN '1h' THEN 3600000 WHEN '4h' THEN 14400000 WHEN '1d' THEN 86400000 END AS w
+      FROM candles),
+    s AS (SELECT par_cd, intervalo_cd, w, min(ms) AS f, max(ms) AS l FROM c WHERE w IS NOT NULL GROUP BY ALL),
+    grid AS (SELECT par_cd, intervalo_cd, w, f, unnest(generate_series(0, (l - f) // w)) AS k FROM s),
+    present AS (SELECT DISTINCT c.par_cd, c.intervalo_cd, (c.ms - s.f) // s.w AS k FROM c JOIN s
+                USING (par_cd, intervalo_cd) WHERE (c.ms - s.f) % s.w = 0),
+    missing AS (SELECT * FROM grid ANTI JOIN present USING (par_cd, intervalo_cd, k)),
+    runs AS (SELECT *, k - row_number() OVER (PARTITION BY par_cd, intervalo_cd ORDER BY k) AS g FROM missing)
+    SELECT par_cd, intervalo_cd, CAST(make_timestamp((f + min(k) * w) * 1000) AS TIMESTAMP) AS gap_start,
+           CAST(make_timestamp((f + max(k) * w) * 1000) AS TIMESTAMP) AS gap_end, CAST(count(*) AS BIGINT) AS n_missing
+    FROM runs GROUP BY par_cd, intervalo_cd, f, w, g"""
+
+CANDLES_AT_INTERVAL_SQL = MINUTE_CANDLES_SQL
+
+TRADE_DEDUP_REPORT_SQL = """
+    SELECT symbol, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_rows,
+           CAST(count(DISTINCT trade_id) AS BIGINT) AS n_trades,
+           CAST(count(*) - count(DISTINCT trade_id) AS BIGINT) AS n_copies
+    FROM trades GROUP BY symbol, CAST(ts AS DATE)"""
+
+DAILY_TAKER_SHARE_SQL = f"""
+    SELECT symbol, CAST(ts AS DATE) AS day, CAST(sum(quantity) AS DOUBLE) AS volume,
+           CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) AS quote_volume,
+           CAST(coalesce(sum(CASE WHEN taker_buy THEN quantity END), 0) AS DOUBLE) / CAST(sum(quantity) AS DOUBLE) AS taker_share,
+           CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) / CAST(sum(quantity) AS DOUBLE) AS vwap,
+           CAST(count(*) AS BIGINT) AS n_trades
+    FROM ({UNIQUE_TRADES_SQL}) GROUP BY symbol, CAST(ts AS DATE)"""
+
+TOP_SYMBOLS_BY_QUOTE_VOLUME_SQL = f"""
+    SELECT CAST(rank AS INTEGER) AS rank, symbol, quote_volume FROM (
+      SELECT symbol, CAST(sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) AS quote_volume,
+             row_number() OVER (ORDER BY sum(CAST(price AS DECIMAL(38, 8)) * CAST(quantity AS DECIMAL(38, 8))) DESC, symbol) AS rank
+      FROM ({UNIQUE_TRADES_SQL}) GROUP BY symbol) WHERE rank <= 10"""
+
+CANDLE_UPSERT_FROM_TRADES_SQL = f"""
+    WITH n AS ({MINUTE_CANDLES_SQL})
+    SELECT CAST(fecha_hora_apertura_dt AS TIMESTAMP) AS fecha_hora_apertura_dt, monto_apertura_val, monto_maximo_val,
+           monto_minimo_val, monto_cierre_val, volumen_criptomoneda_negociado_val,
+           CAST(fecha_hora_cierre_dt AS TIMESTAMP) AS fecha_hora_cierre_dt, volumen_moneda_negociado_val,
+           cantidad_operaciones_val, volumen_criptomoneda_comprado_val, volumen_moneda_comprado_val, par_cd, intervalo_cd
+    FROM candles c WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.par_cd = c.par_cd AND n.intervalo_cd = c.intervalo_cd
+                                     AND n.fecha_hora_apertura_dt = CAST(c.fecha_hora_apertura_dt AS TIMESTAMP))
+    UNION ALL SELECT * FROM n"""

@@ -68,3 +68,26 @@ def ingested_table(spark: SparkSession, folder: str) -> DataFrame:
 def overwritten_table(spark: SparkSession, folder: str) -> DataFrame:
     """What a whole-table overwrite with all successful requests leaves, as a plan."""
     return ig.overwrite_rows(table(spark, folder, "kline_requests"), table(spark, folder, "kline_pages"))
+
+
+# What the jobs above return, restated in SQL (DuckDB dialect) over views named after the
+# tables; tests run each job and its statement on the same tables and compare. Timestamps are UTC.
+
+FETCH_RETRY_SUMMARY_SQL = """
+    WITH r AS (SELECT DISTINCT request_id FROM kline_requests),
+    p AS (SELECT *, row_number() OVER (PARTITION BY request_id, page_no ORDER BY fetched_at DESC, page_id DESC) AS rk
+          FROM kline_pages),
+    a AS (SELECT request_id, count(*) AS n_attempts, count(*) FILTER (WHERE status = 429) AS n_429,
+                 count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx,
+                 count(*) FILTER (WHERE status <> 200 AND status <> 429 AND NOT status BETWEEN 500 AND 599) AS n_other_failed,
+                 count(DISTINCT page_no) AS n_slices, count(*) FILTER (WHERE rk = 1 AND status = 200) AS n_slices_ok,
+                 min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+          FROM p GROUP BY request_id)
+    SELECT r.request_id, CAST(coalesce(n_attempts, 0) AS BIGINT) AS n_attempts, CAST(coalesce(n_429, 0) AS BIGINT) AS n_429,
+           CAST(coalesce(n_5xx, 0) AS BIGINT) AS n_5xx, CAST(coalesce(n_other_failed, 0) AS BIGINT) AS n_other_failed,
+           CAST(coalesce(n_slices, 0) AS BIGINT) AS n_slices,
+           CAST(coalesce(n_attempts, 0) - coalesce(n_slices, 0) AS BIGINT) AS n_retries,
+           CAST(coalesce(n_slices_ok, 0) AS BIGINT) AS n_slices_ok,
+           CAST(first_fetch AS TIMESTAMP) AS first_fetch, CAST(last_fetch AS TIMESTAMP) AS last_fetch,
+           coalesce(n_slices, 0) > 0 AND coalesce(n_slices_ok, 0) = coalesce(n_slices, 0) AS all_ok
+    FROM r LEFT JOIN a USING (request_id)"""

@@ -109,3 +109,73 @@ def feature_series_envelope(spark: SparkSession, folder: str, bucket: int = 1000
     return envelope(feature_line_series(spark, folder), bucket)
 
 
+# What the jobs above return, restated in SQL (DuckDB dialect) over views named after the
+# tables; tests run each job and its statement on the same tables and compare. Timestamps are UTC.
+
+CLEAN_INPUT_SQL = """
+    SELECT row_id, CASE WHEN isnan(column1) THEN NULL ELSE column1 END AS column1,
+           CASE WHEN isnan(column2) THEN NULL ELSE column2 END AS column2, column3, target
+    FROM training_rows"""
+
+KEPT_ROWS_SQL = f"""
+    SELECT min(row_id) AS row_id, column1, column2, column3, target
+    FROM ({CLEAN_INPUT_SQL}) GROUP BY column1, column2, column3, target"""
+
+FILLED_ROWS_SQL = f"""
+    SELECT row_id,
+      last_value(column1 IGNORE NULLS) OVER w AS column1,
+      last_value(column2 IGNORE NULLS) OVER w AS column2,
+      last_value(column3 IGNORE NULLS) OVER w AS column3, target
+    FROM ({KEPT_ROWS_SQL})
+    WINDOW w AS (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+PREDICTION_ACCURACY_SQL = """
+    SELECT CAST(count(prediction) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE prediction = label) AS BIGINT) AS correct,
+           coalesce(count(*) FILTER (WHERE prediction = label) / nullif(count(prediction), 0), 0.0) AS accuracy,
+           CAST(count(*) FILTER (WHERE prediction IS NULL) AS BIGINT) AS n_null
+    FROM predictions"""
+
+CONFUSION_MATRIX_SQL = """
+    WITH p AS (SELECT label, prediction FROM predictions WHERE prediction IS NOT NULL),
+    c AS (SELECT label AS k FROM p UNION SELECT prediction FROM p)
+    SELECT a.k AS label, b.k AS prediction, CAST(count(p.label) AS BIGINT) AS count
+    FROM c a CROSS JOIN c b LEFT JOIN p ON p.label = a.k AND p.prediction = b.k GROUP BY a.k, b.k"""
+
+DROP_DUPLICATE_TRAINING_ROWS_SQL = KEPT_ROWS_SQL
+
+FORWARD_FILL_TRAINING_SQL = f"""
+    SELECT row_id,
+      last_value(column1 IGNORE NULLS) OVER w AS column1,
+      last_value(column2 IGNORE NULLS) OVER w AS column2,
+      last_value(column3 IGNORE NULLS) OVER w AS column3, target
+    FROM ({CLEAN_INPUT_SQL})
+    WINDOW w AS (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+CLEAN_TRAINING_ROWS_SQL = FILLED_ROWS_SQL
+
+ADD_FEATURES_SQL = """
+    SELECT row_id, column1, column2, column3, target,
+      (CASE WHEN isnan(column1) THEN NULL ELSE column1 END) * (CASE WHEN isnan(column2) THEN NULL ELSE column2 END) AS feature1,
+      CAST(column3 AS BIGINT) * CAST(column3 AS BIGINT) AS feature2
+    FROM training_rows"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+    SELECT row_id, CASE WHEN md5('42:' || CAST(row_id AS VARCHAR)) < '33333333' THEN 'test' ELSE 'train' END AS side
+    FROM ({FILLED_ROWS_SQL})"""
+
+TRAIN_TEST_SPLIT_EXACT_SQL = f"""
+    SELECT row_id, CASE WHEN rk <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS side FROM (
+      SELECT row_id, row_number() OVER (ORDER BY md5('42:' || CAST(row_id AS VARCHAR)), row_id) AS rk,
+             count(*) OVER () AS n
+      FROM ({FILLED_ROWS_SQL}))"""
+
+MINMAX_NORMALIZE_TRAINING_SQL = f"""
+    WITH t AS ({CLEAN_INPUT_SQL}),
+    s AS (SELECT min(column1) a1, max(column1) b1, min(column2) a2, max(column2) b2,
+                 min(column3) a3, max(column3) b3 FROM t)
+    SELECT row_id,
+      CASE WHEN column1 IS NULL THEN NULL WHEN b1 = a1 THEN 0.0 ELSE (column1 - a1) / (b1 - a1) END AS column1,
+      CASE WHEN column2 IS NULL THEN NULL WHEN b2 = a2 THEN 0.0 ELSE (column2 - a2) / (b2 - a2) END AS column2,
+      CASE WHEN column3 IS NULL THEN NULL WHEN b3 = a3 THEN 0.0 ELSE (column3 - a3) / (b3 - a3) END AS column3,
+      target
+    FROM t, s"""
