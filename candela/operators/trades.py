@@ -43,9 +43,13 @@ def top_symbols_by_quote_volume(trades: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` symbols with the largest quote volume, ties by symbol."""
     t = unique_trades(trades)
     g = t.groupBy("symbol").agg(F.sum(F.col("price") * F.col("quantity")).alias("qv"))
+    # orderBy + limit plans a per-partition top-k merged on one task (k rows each), so
+    # the per-symbol totals are never gathered into a single partition; only the k
+    # winners are ranked.
+    top = g.orderBy(F.desc("qv"), F.asc("symbol")).limit(k)
     w = Window.orderBy(F.desc("qv"), F.asc("symbol"))
-    return (g.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(F.col("rank").cast("int"), "symbol", F.col("qv").cast("double").alias("quote_volume")))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "symbol",
+                      F.col("qv").cast("double").alias("quote_volume"))
 
 
 def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:

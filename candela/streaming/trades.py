@@ -61,8 +61,8 @@ def trades_to_candles(trades_stream: DataFrame, table_path: str, checkpoint: str
         else:
             merged = incoming
         stage = fresh_path(spark, "minute-stage")
-        merged.repartition(OPEN_DAY).write.partitionBy(OPEN_DAY).parquet(stage)
-        (spark.read.parquet(stage).repartition(OPEN_DAY).write.mode("overwrite")
+        merged.hint("rebalance", OPEN_DAY).write.partitionBy(OPEN_DAY).parquet(stage)
+        (spark.read.parquet(stage).hint("rebalance", OPEN_DAY).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(OPEN_DAY).parquet(table_path))
         remove_own_path(spark, stage)
 
