@@ -55,5 +55,7 @@ DECIMAL_FIELDS = (1, 2, 3, 4, 5, 7, 9, 10)
 # Stored column for each decimal wire position, in wire order.
 DECIMAL_TARGETS = [OPEN, HIGH, LOW, CLOSE, VOLUME, QUOTE_VOLUME, TAKER_BASE, TAKER_QUOTE]
 
-# Partition column of candle tables written by this library: the UTC day of the open time.
+# Partition column of day-partitioned tables written by this library: the UTC day of the open time.
 OPEN_DAY = "open_day"
+# Partition column of candle tables: the first UTC day of the open time's month.
+OPEN_MONTH = "open_month"
