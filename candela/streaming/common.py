@@ -9,6 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from candela.session import fresh_path, path_exists, remove_own_path
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keeps streaming state (seen trade ids, running aggregates) in RocksDB on executor disk
+    rather than in executor memory, with changelog checkpoints, so state that grows with the
+    data does not grow the heap. Applied only where the session still has the in-memory
+    default; a provider chosen by the caller is left alone."""
+    if spark.conf.get(STATE_PROVIDER, MEMORY_PROVIDER) == MEMORY_PROVIDER:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def start(writer, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Starts a configured DataStreamWriter: one pass over what is available, or polling."""
     w = writer.option("checkpointLocation", checkpoint)

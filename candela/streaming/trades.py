@@ -10,7 +10,7 @@ from candela.functions import timefuncs as tf
 from candela.operators.candles import candles_from_trades
 from candela.schema import CANDLE_COLUMNS, CANDLE_KEY, INTERVAL, OPEN_DAY, OPEN_TIME, SYMBOL
 from candela.session import fresh_path, path_exists, remove_own_path
-from candela.streaming.common import rewrite_keyed, run
+from candela.streaming.common import rewrite_keyed, run, use_disk_state
 
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "quantity", "taker_buy"]
 
@@ -48,6 +48,7 @@ def trades_to_candles(trades_stream: DataFrame, table_path: str, checkpoint: str
     mode emits each changed candle whole, and the batch replaces those keys in
     the table's day partitions (one partition per UTC day for all symbols, so
     a batch rewrites a few large partitions rather than many small ones)."""
+    use_disk_state(trades_stream.sparkSession)
     candles = candles_from_trades(trades_stream, "1m", dedupe=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -79,6 +80,7 @@ def latest_price(trades_stream: DataFrame, table_path: str, checkpoint: str,
 
     Streaming state de-duplicates trade ids and holds one running aggregate per
     symbol; each batch's updated symbols replace their rows in the table."""
+    use_disk_state(trades_stream.sparkSession)
     agg = (trades_stream.dropDuplicates(["trade_id"]).groupBy("symbol")
            .agg(F.max(F.struct("ts", "trade_id", "price")).alias("m"), F.count(F.lit(1)).alias("n_trades"))
            .select("symbol", F.col("m.ts").alias("last_ts"), F.col("m.price").alias("last_price"), "n_trades"))
