@@ -1,15 +1,20 @@
-"""Streaming trade jobs stopped and restarted from their checkpoint, against the batch result."""
+"""Streaming jobs stopped and restarted from their checkpoint, against the batch result."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from candela.operators import candles as cd
+from candela.plans import ingestion
+from candela.plans.tables import table
 from candela.session import fresh_path
+from candela.sources import candle_table as ct
+from candela.streaming import pages as sp
 from candela.streaming import trades as st
 from tests.compare import diff, rows_of_spark
 
@@ -63,3 +68,22 @@ def test_latest_price_survives_a_restart(spark):
                                    F.count(F.lit(1)).alias("n_trades"))
     a, b = rows_of_spark(got.select(*want.columns)), rows_of_spark(want)
     assert a == b, diff(a, b)
+
+
+def test_page_poll_survives_a_restart(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    requests, pages, stored = (table(spark, folder, n) for n in ("kline_requests", "kline_pages", "candles"))
+    batch_path, stream_path = fresh_path(spark, "batch-table"), fresh_path(spark, "stream-table")
+    ct.write(stored, batch_path)
+    ct.write(stored, stream_path)
+    ingestion.ingest_into(spark, requests, pages, batch_path)
+
+    landing, log, ckpt = fresh_path(spark, "landing"), fresh_path(spark, "page-log"), fresh_path(spark, "ckpt")
+    ordered = pages.orderBy("fetched_at", "page_id").collect()
+    half = len(ordered) // 2
+    for part in (ordered[:half], ordered[half:]):
+        spark.createDataFrame(part, pages.schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        sp.candle_poll(stream, requests, stored, stream_path, log, ckpt)
+    a, b = rows_of_spark(ct.read(spark, stream_path)), rows_of_spark(ct.read(spark, batch_path))
+    assert a == b, diff(a, b)
