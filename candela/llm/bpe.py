@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from candela.llm.piece_codes import PieceCodes
+from candela.llm.piece_codes import PieceCodes, byte_symbols
 from candela.llm.texts import by_batch, whole_texts
 
 OPENING_SPACE = re.compile(r"(?= [^\s\x1c-\x1f])")
@@ -39,13 +39,6 @@ LEAF = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()
                   ("ids", pa.binary())])
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class ByteBPE:
     """Encodes as the tokenizers library does, without added tokens at the ends, and decodes.
 

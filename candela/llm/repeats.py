@@ -72,7 +72,9 @@ def repeated_windows(texts: DataFrame, codes: Callable[[str], np.ndarray], width
     named = texts.where("doc_id IS NOT NULL")
     parsed = (named.mapInArrow(by_columns(parse, STRETCHES), "gram long, content long, doc_id long, first int, many int")
               .repartition("gram"))
-    common = parsed.groupBy("gram").count().where("count > 1").select("gram")
+    # The filter looks at every column, so that this count reads the same exchange as the join.
+    common = (parsed.groupBy("gram").agg(F.count(F.lit(1)).alias("times"), F.bit_xor(F.hash("content", "doc_id", "first", "many")).alias("all"))
+              .where("times > 1 AND all IS NOT NULL").select("gram"))
     shared = kept(parsed.join(common, "gram"), "shared-stretches")
 
     contents = shared.groupBy("gram", "content").agg(
@@ -93,5 +95,7 @@ def repeated_windows(texts: DataFrame, codes: Callable[[str], np.ndarray], width
     if spare_first:
         single = single.where("struct(doc_id, first) > origin")
 
+    single = kept(single.select("doc_id", "first", "many"), "repeated-windows")
     columns = ["doc_id", F.struct("first", "many").alias("span")]
-    return whole.select(columns).union(single.select(columns)).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = whole.select(columns).union(single.select(columns)).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    return kept(spans, "repeated-spans")

@@ -14,6 +14,7 @@ from candela.session import fresh_path
 
 #: Texts of one batch that are worked on together, in characters.
 BATCH_CHARS = 4_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,11 +29,17 @@ def whole_texts(docs: DataFrame) -> DataFrame:
 def kept(df: DataFrame, label: str) -> DataFrame:
     """The rows of df, written once to the shared folder and read from there.
 
-    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation. The shuffle files behind
+    the rows are then of no more use and go at the end of the write.
     """
     spark = df.sparkSession
     path = fresh_path(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

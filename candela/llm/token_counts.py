@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from candela.llm.piece_codes import WordMerges, plain_word, shortest, text_of
 from candela.llm.texts import by_batch, whole_texts
 
 WORD_END = "</w>"
@@ -21,10 +22,14 @@ SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens"
 
 @lru_cache(maxsize=4)
 def whole_tokens(tokenizer_file: str) -> frozenset[str]:
-    """The pre-tokens, as the merges see them, that come out as one token."""
+    """The words and signs, in lower case, that the tokenizer encodes alone as one token."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    strings = {s.removesuffix(WORD_END) for s in tokenizer.get_vocab(with_added_tokens=False)}
-    return frozenset(s for s in strings if s and len(tokenizer.model.tokenize(s)) == 1)
+    parts = {}
+    for string in tokenizer.get_vocab(with_added_tokens=False):
+        symbols = string.removesuffix(WORD_END)
+        if symbols and len(tokenizer.model.tokenize(symbols)) == 1:
+            parts[symbols] = text_of(symbols)
+    return frozenset(text for text in parts.values() if text)
 
 
 class TokenCounter:
@@ -36,24 +41,35 @@ class TokenCounter:
     def __init__(self, tokenizer_file: str, whole: frozenset[str], memory: int = 500_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole, self.memory, self.known = whole, memory, {"": 0}
+        self.merge = WordMerges(tokenizer_file)
+        self.whole, self.memory, self.known = whole, memory, {}
 
-    def count_word(self, word: str) -> int:
+    def count_parts(self, word: str) -> int:
+        """Tokens of any piece, one for each part that the vocabulary holds whole."""
         if any(s in word for s in self.special):
             return len(self.tokenizer.encode(word, add_special_tokens=False).ids)
         plain = self.tokenizer.normalizer.normalize_str(word)
-        return sum(1 if part in self.whole else len(self.tokenizer.model.tokenize(part))
-                   for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
-
-    def count(self, text: str) -> int:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self.count_word(word)
-        n = sum(map(known.__getitem__, words))
-        if len(known) > self.memory:
-            self.known = {"": 0}
-        return n
+        return sum(1 if plain[start:end] in self.whole else len(self.tokenizer.model.tokenize(part))
+                   for part, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > self.memory:
+            self.known = shortest(self.known, self.memory // 2)
+        rest = {}
+        for word in words.difference(self.known):
+            low, signs = plain_word(word) or ("", word)
+            n = (1 if signs in self.whole else self.count_parts(signs)) if signs else 0
+            if low and low not in self.whole:
+                rest[word] = low, n
+            else:
+                self.known[word] = n + bool(low)
+        for (word, (_, n)), ids in zip(rest.items(), self.merge([low for low, _ in rest.values()])):
+            self.known[word] = len(ids) + n
+
+    def count(self, texts: list[str]) -> list[int]:
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*words))
+        return [sum(map(self.known.__getitem__, each)) for each in words]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -70,8 +86,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     def work(rows):
         if not counters:
             counters.append(TokenCounter(tokenizer_file, whole))
-        for row in rows:
-            yield row["doc_id"], len(row["text"].encode()), counters[0].count(row["text"])
+        for row, n in zip(rows, counters[0].count([row["text"] for row in rows])):
+            yield row["doc_id"], len(row["text"].encode()), n
 
     counted = whole_texts(docs).mapInArrow(by_batch(work, SCHEMA), "doc_id long, n_bytes long, n_tokens long")
     return counted.selectExpr("*", f"n_tokens > {int(limit)} AS over_limit")

@@ -22,14 +22,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.llm.piece_codes import PieceCodes
-from candela.llm.texts import by_batch, kept, whole_texts
+from candela.llm.piece_codes import WordCodes
+from candela.llm.texts import kept, slices, whole_texts
 from candela.session import fresh_path
 
 MAGIC = b"TIDZ"
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_ids", "<u4"), ("crc", "<u4")])
 FOOTER = np.dtype([("n_frames", "<u8"), ("crc", "<u4"), ("magic", "S4")])
-ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 WRITTEN = pa.schema([("file", pa.string()), ("first_id", pa.int64()), ("n_ids", pa.int64())])
 READ = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 #: Stands in a file for a null doc_id.
@@ -87,53 +86,40 @@ class TokenFile:
         return self.read(place) if found else None
 
 
-def encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """doc_id and the ids of each whole text, closed by end_id.
-
-    The tokenizer must drop white space, so that words are encoded independently.
-    """
-    coders: list[PieceCodes] = []
-    end = np.array([end_id], "<u4").tobytes()
-
-    def work(rows):
-        if not coders:
-            coders.append(PieceCodes(tokenizer_file))
-        texts = [row["text"].replace("\n", " ").split(" ") for row in rows]
-        for row, words in zip(rows, texts):
-            yield row["doc_id"], coders[0].join(words) + end
-
-    return whole_texts(docs).mapInArrow(by_batch(work, ENCODED), "doc_id long, ids binary")
-
-
-def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 2, file_docs: int = 25_000) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 2, file_docs: int = 10_000) -> DataFrame:
     """Writes the ids of all rows below the shared folder and returns one row for each file.
 
-    Columns: file, first_id, n_ids and start (ids in all files before it). Files hold ranges of
-    doc_id of about `file_docs` rows. Each attempt at a file writes under a name of its own, and only
-    what finished tasks report is in the result, so a lost executor leaves no broken file in it.
-    Null and empty texts have the end id alone, a null doc_id comes first, and repeated doc_ids stand
-    side by side.
+    Columns: file, first_id, n_ids and start (ids in all files before it). Each text is closed by
+    `end_id`; the tokenizer must drop white space, so that words are encoded independently. Files hold
+    ranges of doc_id of about `file_docs` rows. Each attempt at a file writes under a name of its own,
+    and only what finished tasks report is in the result, so a lost executor leaves no broken file in
+    it. Null and empty texts have the end id alone, a null doc_id comes first, and repeated doc_ids
+    stand side by side.
     """
-    coded = kept(encode(docs, tokenizer_file, end_id), "token-ids")
     folder = fresh_path(docs.sparkSession, "token-files")
     folder = f"file://{folder}" if folder.startswith("/") else folder
+    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, n_ids, first = None, 0, None
+        coder, writer, n_ids = WordCodes(tokenizer_file), None, 0
         for batch in batches:
-            for doc_id, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                doc_id = NO_ID if doc_id is None else doc_id
-                if writer is None:
-                    path, first = f"{folder}/{uuid.uuid4().hex}.tokens", doc_id
-                    writer = TokenFileWriter(path)
-                writer.add(doc_id, ids)
-                n_ids += len(ids) // 4
+            for part in slices(batch):
+                rows = [(NO_ID if i is None else i, text.replace("\n", " ").split(" "))
+                        for i, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())]
+                coder.learn(set().union(*(words for _, words in rows)))
+                for doc_id, words in rows:
+                    if writer is None:
+                        path, first = f"{folder}/{uuid.uuid4().hex}.tokens", doc_id
+                        writer = TokenFileWriter(path)
+                    ids = coder.join(words) + end
+                    writer.add(doc_id, ids)
+                    n_ids += len(ids) // 4
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"file": path, "first_id": first, "n_ids": n_ids}], WRITTEN)
 
-    n_files = max(1, -(-coded.count() // file_docs))
-    written = (coded.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id")
+    n_files = max(1, -(-docs.count() // file_docs))
+    written = (whole_texts(docs).repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id")
                .mapInArrow(write, "file string, first_id long, n_ids long"))
     before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
     return kept(written, "token-file-list").withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
