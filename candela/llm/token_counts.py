@@ -24,12 +24,10 @@ SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens"
 def whole_tokens(tokenizer_file: str) -> frozenset[str]:
     """The words and signs, in lower case, that the tokenizer encodes alone as one token."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    parts = {}
-    for string in tokenizer.get_vocab(with_added_tokens=False):
-        symbols = string.removesuffix(WORD_END)
-        if symbols and len(tokenizer.model.tokenize(symbols)) == 1:
-            parts[symbols] = text_of(symbols)
-    return frozenset(text for text in parts.values() if text)
+    strings = [text_of(s.removesuffix(WORD_END)) for s in tokenizer.get_vocab(with_added_tokens=False)]
+    strings = [s for s in strings if s]
+    encoded = tokenizer.encode_batch(strings, add_special_tokens=False)
+    return frozenset(s for s, e in zip(strings, encoded) if len(e.ids) == 1)
 
 
 class TokenCounter:
