@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from candela.schema import DECIMAL_FIELDS, INTEGER_FIELDS
 
 DECIMAL_TEXT = r"^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+END = "end of the document"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """Text to VARIANT; null when the text is not exactly one JSON value."""
-    return F.try_parse_json(text)
+    """Text to VARIANT; null when the text is not exactly one JSON value.
+
+    The parser ignores what follows a value. Set into an array with an end mark, a text that is one
+    value leaves exactly two elements."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    parts = F.try_variant_get(framed, "$", "array<variant>")
+    whole = (F.size(parts) == 2) & (F.try_variant_get(framed, "$[1]", "string") == END)
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def shape(v: Column) -> Column:

@@ -256,3 +256,31 @@ def upsert(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     keys = new_rows.select(*CANDLE_KEY).distinct()
     return stored.join(keys, CANDLE_KEY, "left_anti").select(*CANDLE_COLUMNS) \
         .unionByName(new_rows.select(*CANDLE_COLUMNS))
+
+
+def returns(candles: DataFrame) -> DataFrame:
+    """Simple and log returns of the close over consecutive candles of each series.
+
+    Of several rows for one candle the one with the largest volume, trade count and close counts, NaN
+    below every number. Neighbours are found inside a month, and the first candle of a month takes
+    the last one of the series' month before, so a long series is never sorted in one task. Returns
+    that aren't finite are null."""
+    def ranked(name: str) -> list:
+        return [~F.isnan(name), F.col(name)]
+
+    best = F.max_by(CLOSE, F.struct(*ranked(VOLUME), F.col(TRADES), *ranked(CLOSE)))
+    rows = candles.groupBy(SYMBOL, INTERVAL, OPEN_TIME).agg(best.alias(CLOSE)).withColumn("month", F.trunc(OPEN_TIME, "month"))
+    candle = F.struct(F.col(OPEN_TIME).alias("open"), F.col(CLOSE).alias("close"))
+    months = rows.groupBy(SYMBOL, INTERVAL, "month").agg(F.max(candle).alias("last"))
+    carried = F.lag("last").over(Window.partitionBy(SYMBOL, INTERVAL).orderBy("month"))
+    months = months.select(SYMBOL, INTERVAL, "month", carried.alias("carried"))
+    near = F.lag(candle).over(Window.partitionBy(SYMBOL, INTERVAL, "month").orderBy(OPEN_TIME))
+    rows = rows.withColumn("near", near).join(months, [SYMBOL, INTERVAL, "month"]).withColumn("before", F.coalesce("near", "carried"))
+
+    def finite(value: Column) -> Column:
+        return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+
+    ratio = F.try_divide(F.col(CLOSE), F.col("before.close"))
+    positive = (F.col(CLOSE) > 0) & (F.col("before.close") > 0)
+    return rows.select(SYMBOL, INTERVAL, OPEN_TIME, F.col("before.open").alias("prev_open"), CLOSE,
+                       finite(ratio - 1).alias("simple_return"), finite(F.when(positive, F.ln(ratio))).alias("log_return"))

@@ -17,17 +17,17 @@ def exclusive_prefix_sum(df: DataFrame, key: str, value: str, out: str,
     computed recursively, so every window partition stays bounded."""
     if bucket_rows < 2:
         raise ValueError("bucket_rows must be at least 2")
-    b = F.floor(F.col(key) / F.lit(bucket_rows)).cast("bigint")
-    d = df.withColumn("__b", b)
-    w = Window.partitionBy("__b").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    # Named after the key, so that the recursive call on bucket numbers doesn't overwrite its own key.
+    bucket, total, offset = f"{key}__bucket", f"{key}__total", f"{key}__offset"
+    d = df.withColumn(bucket, F.floor(F.col(key) / F.lit(bucket_rows)).cast("bigint"))
+    w = Window.partitionBy(bucket).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     local = d.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)))
     bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     if bounds["lo"] is None or bounds["lo"] // bucket_rows == bounds["hi"] // bucket_rows:
-        return local.drop("__b")
-    totals = d.groupBy("__b").agg(F.sum(value).alias("__t"))
-    offsets = exclusive_prefix_sum(totals, "__b", "__t", "__off", bucket_rows).select("__b", "__off")
-    return (local.join(offsets, "__b").withColumn(out, F.col(out) + F.col("__off"))
-            .drop("__b", "__off"))
+        return local.drop(bucket)
+    totals = d.groupBy(bucket).agg(F.sum(value).alias(total))
+    offsets = exclusive_prefix_sum(totals, bucket, total, offset, bucket_rows).select(bucket, offset)
+    return local.join(offsets, bucket).withColumn(out, F.col(out) + F.col(offset)).drop(bucket, offset)
 
 
 def with_position(df: DataFrame, order_by: str, out: str = "position",

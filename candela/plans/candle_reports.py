@@ -230,3 +230,8 @@ CANDLE_UPSERT_FROM_TRADES_SQL = f"""
     FROM candles c WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.par_cd = c.par_cd AND n.intervalo_cd = c.intervalo_cd
                                      AND n.fecha_hora_apertura_dt = CAST(c.fecha_hora_apertura_dt AS TIMESTAMP))
     UNION ALL SELECT * FROM n"""
+
+
+def candle_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Simple and log returns of every stored series, the first step of feature work on prices."""
+    return cd.returns(table(spark, folder, "candles"))
