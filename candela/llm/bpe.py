@@ -160,7 +160,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 65
     cut = F.expr(f"transform(sequence(0, (length(text) - 1) div {leaf_chars}), "
                  f"i -> substring(text, cast(i * {leaf_chars} + 1 as int), {leaf_chars}))")
     leaves = (texts.where(F.length("text") > leaf_chars)
-              .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.posexplode(cut).alias("at", "text"))
+              .withColumn("row", F.monotonically_increasing_id())  # before the texts are cut
+              .select("row", "doc_id", F.posexplode(cut).alias("at", "text"))
               .repartition("row", "at")
               .mapInArrow(by_batch(encode_leaves, LEAF), "row long, doc_id long, at int, text string, ids binary"))
     return short.union(leaves.groupBy("row").applyInArrow(join_leaves, RESULT_DDL))
