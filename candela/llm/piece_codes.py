@@ -44,7 +44,7 @@ class PieceCodes:
     At most `memory` pieces are remembered.
     """
 
-    def __init__(self, tokenizer_file: str, memory: int = 500_000):
+    def __init__(self, tokenizer_file: str, memory: int = 700_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.mark, self.mark_id = next(iter(self.specials.items()))
@@ -123,7 +123,7 @@ class WordMerges:
 class WordCodes(PieceCodes):
     """PieceCodes for such a tokenizer: plain words skip the normalizer and the split pattern."""
 
-    def __init__(self, tokenizer_file: str, memory: int = 500_000):
+    def __init__(self, tokenizer_file: str, memory: int = 700_000):
         super().__init__(tokenizer_file, memory)
         self.merges = WordMerges(tokenizer_file)
         self.signs = {"": b""}
