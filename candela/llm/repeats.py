@@ -23,7 +23,7 @@ from candela.llm.hashing import lowest_in_windows, prefix_sums, span_hashes, win
 from candela.llm.texts import by_columns, kept
 
 STRETCHES = pa.schema([("gram", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()),
-                       ("first", pa.int32()), ("many", pa.int32())])
+                       ("first", pa.int32()), ("many", pa.int32()), ("turn", pa.int32()), ("near", pa.int32())])
 WINDOWS = pa.schema([("window", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32())])
 
 
@@ -40,6 +40,17 @@ def stretches(codes: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...
     return grams[lowest[first]], content ^ (many * 0x9E3779B1).astype(np.uint64), first, many
 
 
+def turns(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, how many equal ones stand before it, and how many there are in all."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    many = np.diff(starts, append=len(keys))
+    turn, times = np.empty(len(keys), np.int32), np.empty(len(keys), np.int32)
+    turn[order] = np.arange(len(keys)) - np.repeat(starts, many)
+    times[order] = np.repeat(many, many)
+    return turn, times
+
+
 def covered(n: int, spans: list[dict] | None, width: int) -> np.ndarray:
     """Which of n codes lie in a window of the given spans of windows."""
     turns = np.zeros(n + 1, np.int64)
@@ -57,10 +68,11 @@ def repeated_windows(texts: DataFrame, codes: Callable[[str], np.ndarray], width
     without such windows have no row. All counting is exact up to collisions of 64-bit hashes.
     """
     def parse(rows):
-        for row in rows:
-            grams, content, first, many = stretches(codes(row["text"]), width, gram)
-            yield (grams.view(np.int64), content.view(np.int64), np.full(len(first), row["doc_id"] or 0),
-                   first.astype(np.int32), many.astype(np.int32))
+        found = [stretches(codes(row["text"]), width, gram) for row in rows]
+        grams, content, first, many = map(np.concatenate, zip(*found))
+        doc_ids = np.repeat([row["doc_id"] for row in rows], [len(f[0]) for f in found])
+        yield (grams.view(np.int64), content.view(np.int64), doc_ids, first.astype(np.int32), many.astype(np.int32),
+               *turns(grams))
 
     def hash_windows(rows):
         for row in rows:
@@ -70,12 +82,14 @@ def repeated_windows(texts: DataFrame, codes: Callable[[str], np.ndarray], width
             yield every[at], np.full(len(at), row["doc_id"]), at.astype(np.int32)
 
     named = texts.where("doc_id IS NOT NULL")
-    parsed = (named.mapInArrow(by_columns(parse, STRETCHES), "gram long, content long, doc_id long, first int, many int")
-              .repartition("gram"))
+    # A gram met more than once in a batch is common for sure. Only its first stretch goes to the task
+    # that counts the gram; the others are dealt out by their turn, so a very common gram fills no task.
+    parsed = (named.mapInArrow(by_columns(parse, STRETCHES), "gram long, content long, doc_id long, first int, many int, turn int, near int")
+              .repartition("gram", "turn"))
     # The filter looks at every column, so that this count reads the same exchange as the join.
-    common = (parsed.groupBy("gram").agg(F.count(F.lit(1)).alias("times"), F.bit_xor(F.hash("content", "doc_id", "first", "many")).alias("all"))
-              .where("times > 1 AND all IS NOT NULL").select("gram"))
-    shared = kept(parsed.join(common, "gram"), "shared-stretches")
+    common = (parsed.groupBy("gram", "turn").agg(F.sum("near").alias("times"), F.bit_xor(F.hash("content", "doc_id", "first", "many")).alias("all"))
+              .where("times > 1 AND all IS NOT NULL").select("gram", "turn"))
+    shared = kept(parsed.join(common, ["gram", "turn"]).drop("turn", "near"), "shared-stretches")
 
     contents = shared.groupBy("gram", "content").agg(
         F.min(F.struct("doc_id", "first")).alias("origin"), F.max("many").alias("many"), F.count(F.lit(1)).alias("times"))
