@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.operators import backfill
 from candela.operators import ingest as ig
 from candela.operators import pages as pg
 from candela.operators import requests as rq
@@ -55,6 +58,12 @@ def range_page_walk(spark: SparkSession, folder: str) -> DataFrame:
     return ig.page_walk(table(spark, folder, "kline_requests"), table(spark, folder, "kline_pages"))
 
 
+def request_backfill_plan(spark: SparkSession, folder: str,
+                          now: datetime = datetime(2024, 3, 29, tzinfo=timezone.utc)) -> DataFrame:
+    """The page slices that each stored series still lacks up to ``now``, for a poller that restarts."""
+    return backfill.backfill_slices(table(spark, folder, "candles"), table(spark, folder, "kline_pages"), now)
+
+
 def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pg.fetch_summary(table(spark, folder, "kline_requests"), table(spark, folder, "kline_pages"))
 
