@@ -76,13 +76,6 @@ def in_range(candles: DataFrame, symbol: str, interval: str, start, end) -> Data
                                                      F.lit(end).cast("timestamp")))
 
 
-def range_predicate(symbol: Column | str, interval: Column | str, start: Column, end: Column) -> Column:
-    """True for stored rows of the series whose open time lies in [start, end]."""
-    sym = symbol if isinstance(symbol, Column) else F.lit(symbol)
-    ivl = interval if isinstance(interval, Column) else F.lit(interval)
-    return (F.col(SYMBOL) == sym) & (F.col(INTERVAL) == ivl) & F.col(OPEN_TIME).between(start, end)
-
-
 def with_local_time(candles: DataFrame, zone: str = "America/Guatemala") -> DataFrame:
     """Adds the open and close wall-clock times in ``zone`` as timestamp_ntz columns."""
     return candles.withColumns({
@@ -197,11 +190,6 @@ def _law_flags() -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
 
 
-def consistency_violations(candles: DataFrame) -> DataFrame:
-    """One row per (stored row, violated candle law); repeated rows repeat."""
-    return candles.select(*CANDLE_COLUMNS, F.explode(_law_flags()).alias("rule"))
-
-
 def split_by_laws(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantine: violating rows with their rule, clean: rows breaking no law).
 

@@ -101,14 +101,6 @@ def decode_closed(pages: DataFrame) -> DataFrame:
     return d.filter(F.col(CLOSE_TIME) < F.col("fetched_at")).select("request_id", "page_id", *CANDLE_COLUMNS)
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Per request: counted slices, whether all are usable (small, one row per request)."""
-    c = counted_pages(pages)
-    return c.groupBy("request_id").agg(
-        F.count_distinct("page_no").alias("n_pages"),
-        F.bool_and(F.col("reason").isNull()).alias("all_usable"))
-
-
 def request_candles(pages: DataFrame, requests_ok: DataFrame) -> DataFrame:
     """Decoded candles of each request inside its [start, end] range, one per open time.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candela.operators import candles as cd
 from candela.operators import trades as tr
 from candela.operators.prepare import minmax_scale
-from candela.plans.tables import table
+from candela.plans.tables import table, written
 from candela.schema import CANDLE_COLUMNS, CLOSE, INTERVAL, OPEN_TIME, SYMBOL, VOLUME
 
 
@@ -30,8 +30,10 @@ def candles_local_time(spark: SparkSession, folder: str, zone: str = "America/Gu
 
 
 def candle_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    v = cd.consistency_violations(table(spark, folder, "candles"))
-    return v.select(SYMBOL, INTERVAL, OPEN_TIME, "rule")
+    """Writes a clean table and a quarantine of rows that break a law; returns the latter's keys and rules."""
+    quarantine, clean = cd.split_by_laws(table(spark, folder, "candles"))
+    written(clean, "candles-clean")
+    return written(quarantine, "candles-quarantine").select(SYMBOL, INTERVAL, OPEN_TIME, "rule")
 
 
 def candle_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

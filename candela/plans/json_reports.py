@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from candela.functions import jsonvalues as jv
 from candela.operators import pages as pg
-from candela.plans.tables import table
+from candela.plans.tables import table, written
 from candela.schema import (
     CLOSE, CLOSE_TIME, HIGH, LOW, OPEN, OPEN_TIME, QUOTE_VOLUME, TAKER_BASE, TAKER_QUOTE, TRADES, VOLUME,
 )
 
 
-def shapes(docs: DataFrame) -> DataFrame:
-    """(doc_name, shape, n_items): empty, invalid, object, array, string, number, boolean or null."""
+def parsed(docs: DataFrame) -> DataFrame:
+    """(doc_name, v, shape, n_items), with each document parsed once into v."""
     v = jv.parse(F.col("content"))
     d = docs.select("doc_name", "content", v.alias("v"))
     kind = jv.shape(F.col("v"))
@@ -27,7 +27,12 @@ def shapes(docs: DataFrame) -> DataFrame:
              .otherwise(kind))
     n = (F.when(shape == "object", F.size(F.try_variant_get("v", "$", "map<string,variant>")))
          .when(shape == "array", F.size(F.try_variant_get("v", "$", "array<variant>"))))
-    return d.select("doc_name", shape.alias("shape"), n.cast("bigint").alias("n_items"))
+    return d.select("doc_name", "v", shape.alias("shape"), n.cast("bigint").alias("n_items"))
+
+
+def shapes(docs: DataFrame) -> DataFrame:
+    """(doc_name, shape, n_items): empty, invalid, object, array, string, number, boolean or null."""
+    return parsed(docs).drop("v")
 
 
 def _text(v: Column, path: str) -> Column:
@@ -47,7 +52,7 @@ def configs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A config is a JSON object with a string ``symbol``. Missing keys give
     null, missing tags give []."""
-    d = shapes(docs).join(docs, "doc_name").withColumn("v", jv.parse(F.col("content")))
+    d = parsed(docs)
     is_cfg = (F.col("shape") == "object") & _text(F.col("v"), "$.symbol").isNotNull()
     d = d.withColumn("is_config", F.coalesce(is_cfg, F.lit(False)))
     v = F.col("v")
@@ -86,11 +91,10 @@ def json_docs_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_config_load(spark: SparkSession, folder: str) -> DataFrame:
-    return configs(table(spark, folder, "json_docs"))[0]
-
-
-def json_config_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return configs(table(spark, folder, "json_docs"))[1]
+    """Writes the configs and the quarantine of all other documents as tables; returns the configs."""
+    loaded, quarantine = configs(table(spark, folder, "json_docs"))
+    written(quarantine, "config-quarantine")
+    return written(loaded, "configs")
 
 
 def json_candle_docs(spark: SparkSession, folder: str) -> DataFrame:

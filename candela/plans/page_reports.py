@@ -68,17 +68,6 @@ def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pg.fetch_summary(table(spark, folder, "kline_requests"), table(spark, folder, "kline_pages"))
 
 
-def ingested_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The candle table after applying every request, as a plan (nothing written)."""
-    return ig.apply_requests(table(spark, folder, "candles"), table(spark, folder, "kline_requests"),
-                             table(spark, folder, "kline_pages"))
-
-
-def overwritten_table(spark: SparkSession, folder: str) -> DataFrame:
-    """What a whole-table overwrite with all successful requests leaves, as a plan."""
-    return ig.overwrite_rows(table(spark, folder, "kline_requests"), table(spark, folder, "kline_pages"))
-
-
 # What the jobs above return, restated in SQL (DuckDB dialect) over views named after the
 # tables; tests run each job and its statement on the same tables and compare. Timestamps are UTC.
 

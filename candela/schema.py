@@ -24,7 +24,6 @@ CANDLE_COLUMNS = [
     TAKER_BASE, TAKER_QUOTE, SYMBOL, INTERVAL,
 ]
 CANDLE_KEY = [SYMBOL, INTERVAL, OPEN_TIME]
-PRICE_COLUMNS = [OPEN, HIGH, LOW, CLOSE]
 VALUE_COLUMNS = [OPEN, HIGH, LOW, CLOSE, VOLUME, QUOTE_VOLUME, TAKER_BASE, TAKER_QUOTE]
 
 CANDLE_SCHEMA = T.StructType([
@@ -43,12 +42,6 @@ CANDLE_SCHEMA = T.StructType([
     T.StructField(INTERVAL, T.StringType()),
 ])
 
-# Wire names of the 12 positional fields of one exchange candle array.
-WIRE_FIELDS = [
-    "open_time", "open", "high", "low", "close", "volume", "close_time",
-    "quote_asset_volume", "number_of_trades", "taker_buy_base_asset_volume",
-    "taker_buy_quote_asset_volume", "ignore",
-]
 # Wire positions that hold integers (times in epoch ms, trade count) and decimal texts.
 INTEGER_FIELDS = (0, 6, 8)
 DECIMAL_FIELDS = (1, 2, 3, 4, 5, 7, 9, 10)
