@@ -13,7 +13,6 @@ encoding of the joined text. Two kinds of agreement are proofs:
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 import numpy as np
@@ -32,9 +31,8 @@ OTHER_SPACE = re.compile(r" (?=\s|$)")
 ONE_RUN = regex.compile(r"\p{L}+|\p{N}+|[^\S\x1c-\x1f]+|[^\s\p{L}\p{N}'\x1c-\x1f]+")
 #: Characters beside a window that must be of its kind too, so that no other split reaches into it.
 MARGIN = 4
-RESULT = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
-                    ("decoded_sha256", pa.string())])
-RESULT_DDL = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+RESULT = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
+RESULT_DDL = "doc_id long, n_tokens long, ids binary, decoded string"
 LEAF = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("text", pa.string()),
                   ("ids", pa.binary())])
 
@@ -121,18 +119,18 @@ class ByteBPE:
             near.append(i)
         return near[::step]
 
-    def digests(self, doc_id: int | None, ids: bytes) -> tuple:
-        return (doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                hashlib.sha256(self.decode(ids).encode()).hexdigest())
+    def result(self, doc_id: int | None, ids: bytes) -> tuple:
+        return doc_id, len(ids) // 4, ids, self.decode(ids)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 65_536) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 and decoded_sha256 of every row's whole text.
+    """doc_id, n_tokens, ids and decoded of every row's whole text.
 
-    The ids are those of the tokenizers library for `tokenizer_file`, a byte-level BPE; special
-    strings inside a text become their token. Texts of more than `leaf_chars` characters are encoded
-    in parallel parts and joined. Null and empty texts have no ids, and their digests are of no
-    bytes. Repeated rows and ids give a row each; an empty table gives an empty one.
+    The ids are those of the tokenizers library for `tokenizer_file`, a byte-level BPE, as
+    little-endian unsigned 32-bit integers; special strings inside a text become their token. decoded
+    is the text that the ids stand for. Texts of more than `leaf_chars` characters are encoded in
+    parallel parts and joined. Null and empty texts have no ids and decode to an empty text. Repeated
+    rows and ids give a row each; an empty table gives an empty one.
     """
     coders: list[ByteBPE] = []
 
@@ -143,7 +141,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 65
 
     def encode_whole(rows):
         for row in rows:
-            yield coder().digests(row["doc_id"], coder().encode(row["text"]))
+            yield coder().result(row["doc_id"], coder().encode(row["text"]))
 
     def encode_leaves(rows):
         for row in rows:
@@ -153,7 +151,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 65
         leaves = group.sort_by("at").to_pylist()
         ids = coder().join_all([(x["text"], x["ids"]) for x in leaves])
         return pa.Table.from_pylist(
-            [dict(zip(RESULT.names, coder().digests(leaves[0]["doc_id"], ids)))], RESULT)
+            [dict(zip(RESULT.names, coder().result(leaves[0]["doc_id"], ids)))], RESULT)
 
     texts = whole_texts(docs)
     short = texts.where(F.length("text") <= leaf_chars).mapInArrow(by_batch(encode_whole, RESULT), RESULT_DDL)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.llm import (
     bpe, decontamination, language, near_duplicates, repeated_bytes, repeated_words, secret_scan, token_counts,
@@ -21,6 +22,11 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def digest(column: str) -> Column:
+    """SHA-256 of a text's UTF-8 bytes or of a binary value."""
+    return F.sha2(F.col(column).cast("binary"), 256)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that are not held out."""
     return language.identify(table(spark, folder, "documents"))
@@ -43,7 +49,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
-    return bpe.encode_and_decode(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    coded = bpe.encode_and_decode(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    return coded.select("doc_id", "n_tokens", digest("ids").alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))
 
 
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:

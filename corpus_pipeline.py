@@ -41,7 +41,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encodes the texts and checks that they decode to what they were."""
+    """The token ids of the texts, and the texts that these ids decode to."""
     return bpe.encode_and_decode(docs, tokenizer("byte_bpe_50k.json"))
 
 
