@@ -47,12 +47,12 @@ def sized(rows: DataFrame) -> DataFrame:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """doc_id, n_words, n_hit, n_items, items_sha256 and contaminated of every row's whole text.
+    """doc_id, n_words, n_hit, hits, items and contaminated of every row's whole text.
 
     A word is hit if it lies in a run of `window` words that a benchmark item holds too, or in all the
-    words of an item that has fewer. n_items counts the items with such a run; the digest is that of
-    their ids, sorted as strings and joined by commas. Null texts and items without words match
-    nothing. Rows that share a doc_id are taken for copies of one document; rows without one match
+    words of an item that has fewer. hits lists the runs of hit words as (start, end, items), in words
+    with ends exclusive, each with the ids of the items found in it; items has the ids of all of them.
+    Ids are strings in ascending order. Null texts and items without words match nothing. Rows that share a doc_id are taken for copies of one document; rows without one match
     nothing. Empty tables give an empty result or one without hits.
     """
     items = kept(benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words"))
@@ -85,13 +85,21 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     suspected = worded.join(suspects.distinct(), "doc_id", "left_semi")
     hits = kept(runs(suspected, "doc_id").join(sized(item_runs), ["n", "run"]).select("doc_id", "at", "n", "item_id"), "hits")
 
-    before = Window.partitionBy("doc_id").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, -1)
-    covered = (hits.select("doc_id", "at", (F.col("at") + F.col("n")).alias("end"), "n").distinct()
-               .withColumn("done", F.greatest("at", F.coalesce(F.max("end").over(before), F.lit(0))))
-               .groupBy("doc_id").agg(F.sum(F.greatest(F.lit(0), F.col("end") - F.col("done"))).alias("n_hit")))
-    named = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    return (prints.join(covered.join(named, "doc_id"), "doc_id", "left")
+    # A run of hit words starts where no earlier match reaches; all matches up to the next start belong to it.
+    order = Window.partitionBy("doc_id").orderBy("at", "n")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    places = (hits.groupBy("doc_id", "at", "n").agg(F.collect_set("item_id").alias("found"))
+              .withColumn("end", F.col("at") + F.col("n"))
+              .withColumn("opens", F.when(reached.isNull() | (F.col("at") > reached), F.col("at")))
+              .withColumn("start", F.max("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    spans = places.groupBy("doc_id", "start").agg(
+        F.max("end").alias("end"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("found")))).alias("items"))
+    found = spans.groupBy("doc_id").agg(
+        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
+        F.array_sort(F.collect_list(F.struct("start", "end", "items"))).alias("hits"))
+    none = F.expr("cast(array() AS array<struct<start: int, end: int, items: array<string>>>)")
+    return (prints.join(found, "doc_id", "left")
             .select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-                    F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")).cast("binary"), 256).alias("items_sha256"),
-                    F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated")))
+                    F.coalesce("hits", none).alias("hits"))
+            .select("*", F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"),
+                    (F.col("n_hit") > 0).alias("contaminated")))

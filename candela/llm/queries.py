@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import (
@@ -22,9 +22,9 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def digest(column: str) -> Column:
+def digest(value: Column) -> Column:
     """SHA-256 of a text's UTF-8 bytes or of a binary value."""
-    return F.sha2(F.col(column).cast("binary"), 256)
+    return F.sha2(value.cast("binary"), 256)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +50,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     coded = bpe.encode_and_decode(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
-    return coded.select("doc_id", "n_tokens", digest("ids").alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))
+    return coded.select("doc_id", "n_tokens", digest(F.col("ids")).alias("ids_sha256"),
+                        digest(F.col("decoded")).alias("decoded_sha256"))
 
 
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that stand elsewhere too."""
-    return repeated_words.remove_repeated_words(table(spark, folder, "documents"), window=35)
+    left = repeated_words.remove_repeated_words(table(spark, folder, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", digest(F.col("text")).alias("kept_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +67,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
-    return repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"), length=100)
+    left = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                       digest(F.col("left")).alias("kept_sha256"))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,4 +80,6 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in a ten-word run of a benchmark item."""
-    return decontamination.decontaminate(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    found = decontamination.decontaminate(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        digest(F.array_join("items", ",")).alias("items_sha256"), "contaminated")

@@ -24,6 +24,9 @@ from candela.llm.texts import by_columns, kept
 
 STRETCHES = pa.schema([("gram", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()),
                        ("first", pa.int32()), ("many", pa.int32()), ("turn", pa.int32()), ("near", pa.int32())])
+#: Removed places of a text.
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+SPANS_DDL = "array<struct<start: long, end: long>>"
 WINDOWS = pa.schema([("window", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32())])
 
 
@@ -60,6 +63,12 @@ def covered(n: int, spans: list[dict] | None, width: int) -> np.ndarray:
     return np.cumsum(turns[:-1]) > 0
 
 
+def runs(marked: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of marked places."""
+    turns = np.flatnonzero(np.diff(marked.astype(np.int8), prepend=0, append=0)).tolist()
+    return list(zip(turns[::2], turns[1::2]))
+
+
 def repeated_windows(texts: DataFrame, codes: Callable[[str], np.ndarray], width: int, gram: int,
                      spare_first: bool) -> DataFrame:
     """doc_id and spans (first, many) of the windows that occur more than once in (doc_id, text).
