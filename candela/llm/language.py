@@ -27,9 +27,7 @@ GRAM = 3
 #: Positions that are scored at once.
 BLOCK = 1 << 18
 UNKNOWN = "und"
-RESULT_DDL = "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean"
-RESULT = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("lang_pred", pa.string()),
-                    ("score", pa.float64()), ("ambiguous", pa.bool_())])
+ANSWER = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
 
 
 def grams(text: str) -> np.ndarray:
@@ -76,9 +74,12 @@ class LanguageModel:
         return (np.logaddexp(0, -4 * self.codes * margin) * self.spread).sum(axis=1) / self.spread.sum()
 
     def predict(self, text: str, closest: float = 0.1) -> tuple[str, float, bool]:
-        """The language, a score from 0 to 1, and whether another one is nearly as close."""
+        """The language, a score from 0 to 1, and whether another one is nearly as close.
+
+        Without languages to choose from, every text with a letter is unknown and ambiguous.
+        """
         if not self.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0, False
+            return UNKNOWN, 0.0, any(map(str.isalpha, text))
         losses = self.losses(text)
         best, *others = np.sort(losses)
         share = 1 / np.exp(4 * (best - losses)).sum()
@@ -124,21 +125,26 @@ def fit(docs: DataFrame) -> LanguageModel:
                          np.maximum((high - low) / 2, 1e-3))
 
 
-def identify(docs: DataFrame, held_out_part: int = 2) -> DataFrame:
-    """doc_id, held_out, lang_pred, score and ambiguous of every row, from its whole text alone.
+def identify(docs: DataFrame, held_out_part: int = 2, carried: str = "doc_id") -> DataFrame:
+    """`carried`, held_out, lang_pred, score and ambiguous of every row, from its whole text alone.
 
     Rows whose crc32 of doc_id modulo 4 is `held_out_part` are held out: the classifiers never see them.
-    A null text or one without a letter is `und`; so is every text if no row has a label to learn from.
+    A null text or one without a letter is `und`; so is every text if no row has a label to learn from,
+    but then those with a letter are ambiguous. `carried` names the column that the answers stand beside.
     Repeated rows get equal answers; an empty table gives an empty one.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == held_out_part, F.lit(False))
-    docs = docs.select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = docs.select(F.col(carried), "text", "lang", held_out.alias("held_out"))
     model = fit(docs.where("NOT held_out"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [(r["doc_id"], r["held_out"], *model.predict(r["text"] or "")) for r in part.to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RESULT)], schema=RESULT)
-
-    return docs.select("doc_id", "text", "held_out").mapInArrow(predict, RESULT_DDL)
+                answers = zip(*(model.predict(text or "") for text in part["text"].to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [part[carried], part["held_out"], *(pa.array(c, f.type) for c, f in zip(answers, ANSWER))],
+                    [carried, "held_out", *ANSWER.names])
+
+    schema = (docs.select(carried, "held_out").schema.add("lang_pred", "string").add("score", "double")
+              .add("ambiguous", "boolean"))
+    return docs.select(carried, "held_out", "text").mapInArrow(predict, schema)

@@ -21,8 +21,13 @@ def only(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a text in any language."""
-    return only(docs, language.identify(docs), f"lang_pred <> '{language.UNKNOWN}'")
+    """Drops documents without a text in any language.
+
+    If there is nothing to learn languages from, all texts with a letter stay.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "lang")
+    found = language.identify(rows, carried="row")
+    return found.where(f"lang_pred <> '{language.UNKNOWN}' OR ambiguous").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
