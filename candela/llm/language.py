@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +43,17 @@ def grams(text: str) -> np.ndarray:
 def codewords(n: int, most: int = 31) -> np.ndarray:
     """One row of +1 and -1 for each of n languages, all pairs far apart.
 
-    Up to five languages get every distinct split into two groups; more get `most` random splits.
+    They get every distinct split into two groups if that makes no more than `most`, and otherwise
+    random splits into halves: `most`, or as many as there are.
     """
     if n < 2:
         return np.ones((n, 1))
-    if n <= 5:
+    if 2 ** (n - 1) - 1 <= most:
         splits = [(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest]
         return np.array(splits, float).T
     draw = np.random.default_rng(7)
     splits = {}
+    most = min(most, comb(n, n // 2) // (2 - n % 2))
     while len(splits) < most:
         split = np.where(draw.permutation(n) < n // 2, 1, -1) * (1 if draw.random() < 0.5 else -1)
         splits[tuple(split * split[0])] = split
