@@ -25,11 +25,16 @@ FORMS = [
 KINDS = [*(form[0] for form in FORMS), "random"]
 #: Strings that are tested for randomness.
 ENCODED = "[A-Za-z0-9+/]{24,}"
-#: Pattern of strings in an encoding, and its characters in order. The first that fits counts.
+#: Pattern of strings in an encoding, and its characters in order. The first that fits counts; the last
+#: fits every string.
 ENCODINGS = [
     ("^[0-9a-f]+$", "0123456789abcdef"),
+    ("^[0-9A-F]+$", "0123456789ABCDEF"),
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    ("[a-z].*[A-Z]|[A-Z].*[a-z]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+    ("^[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
 #: Bands of length end with these numbers of characters.
 BANDS = [32, 48, 64, 96, 128, 256]
@@ -73,7 +78,7 @@ def upper_tail(z: Column) -> Column:
 def is_random(part: Column) -> Column:
     """The p-value of the randomness tests for a string: small if it isn't random.
 
-    Null if the string is in none of the encodings. The least of the three p-values counts, times
+    Null if the string has no digit. The least of the three p-values counts, times
     three for having looked three times.
     """
     letters = F.coalesce(*(F.when(part.rlike(form), F.lit(characters)) for form, characters in ENCODINGS))
@@ -99,8 +104,7 @@ def is_random(part: Column) -> Column:
         return F.least(F.lit(1.0), 3 * F.least(upper_tail(uniform), 2 * upper_tail(runs), 2 * upper_tail(serial)))
 
     places = F.transform(F.split(part, ""), lambda c: (F.instr(letters, c) - 1).cast("double"))
-    return F.when(part.rlike("[0-9]") & letters.isNotNull(),
-                  let(let(places, measure), test))
+    return F.when(part.rlike("[0-9]"), let(let(places, measure), test))
 
 
 def with_candidates(rows: DataFrame) -> DataFrame:
