@@ -1,7 +1,7 @@
 """Prepares a folder's documents for language-model training, stage by stage.
 
 Each stage takes the session, the documents that the stage before has kept, and the folder of the
-tables. `run` writes every stage's result to the shared folder and reads it for the next one, so a
+tables. A doc_id may be null or stand in several rows; every row counts as a document. `run` writes every stage's result to the shared folder and reads it for the next one, so a
 lost executor costs no more than the stage at work.
 """
 
@@ -15,11 +15,6 @@ from candela.llm.queries import tokenizer
 from candela.llm.texts import kept, table
 
 
-def only(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
-    """The documents whose decision meets the condition."""
-    return docs.join(decisions.where(condition).select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a text in any language.
 
@@ -31,13 +26,24 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    return only(docs, near_duplicates.near_duplicates(docs, words=5, percent=80), "kept").dropDuplicates(["doc_id"])
+    """Keeps one document of each group that shares 80 % of its five-word shingles: that of least doc_id."""
+    # Written out, so that each row has the same place whenever it is read.
+    placed = kept(docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*docs.columns).alias("row")),
+                  "placed-documents")
+    groups = near_duplicates.near_duplicates(placed.select(F.col("place").alias("doc_id"), "row.text"), words=5, percent=80)
+    first = (groups.select(F.col("doc_id").alias("place"), "component_id")
+             .join(placed.select("place", "row.doc_id"), "place").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("first")))
+    return placed.join(first.select("first.place"), "place", "left_semi").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return only(docs, decontamination.decontaminate(docs, table(spark, folder, "benchmark")), "NOT contaminated")
+    # The text alone decides, so its digest serves as the key.
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    rows = docs.select(digest.alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+    found = decontamination.decontaminate(rows, table(spark, folder, "benchmark"))
+    return rows.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
