@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,21 @@ from candela.llm.components import components
 from candela.llm.hashing import ASCII_LOWER, mix, utf8, window_hashes, word_hashes
 from candela.llm.texts import by_batch, kept, whole_texts
 
-#: With 28 bands of 7 minima, two texts of similarity 0.85 miss each other in 2 of 100,000 cases.
-BANDS, ROWS = 28, 7
-MINIMA = BANDS * ROWS
+#: Two texts that are just similar enough share no bucket in so many cases.
+MISSED = 2e-5
+#: Minima that bands may take up at most, unless even bands of one take more.
+MOST_MINIMA = 224
+#: Bands of one that a similarity of 1 % takes.
+HASH_FUNCTIONS = 1077
+#: Minima that similarity is estimated from.
+MINIMA = 196
 #: Low bits kept of each minimum.
 BITS = 2
 #: An estimate may fall so far below the true similarity: over five standard deviations.
 SLACK = 0.2
 _draw = np.random.default_rng(3)
-FACTORS = _draw.integers(1, 1 << 32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1)
-TERMS = _draw.integers(0, 1 << 32, (MINIMA, 1), dtype=np.uint32)
+FACTORS = _draw.integers(1, 1 << 32, (HASH_FUNCTIONS, 1), dtype=np.uint32) | np.uint32(1)
+TERMS = _draw.integers(0, 1 << 32, (HASH_FUNCTIONS, 1), dtype=np.uint32)
 ODD_BITS = np.uint64(0x5555555555555555)
 SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
                     ("buckets", pa.list_(pa.int64())), ("low_bits", pa.binary())])
@@ -51,12 +57,26 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return np.unique(window_hashes(codes, min(words, len(codes)))) if len(codes) else codes
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the shingles under each of MINIMA hash functions."""
-    low = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands, and of minima in each, for texts of at least this similarity.
+
+    Bands are as long as MOST_MINIMA allows, as longer ones bring fewer dissimilar texts together.
+    """
+    def bands(rows: int) -> int:
+        return 1 if percent >= 100 else ceil(log(MISSED) / log1p(-(percent / 100) ** rows))
+
+    rows = 1
+    while bands(rows + 1) * (rows + 1) <= MOST_MINIMA:
+        rows += 1
+    return bands(rows), rows
+
+
+def minima(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The smallest value of the shingles under each of n hash functions."""
+    low = np.full(n, 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), 1024):
-        values = short[None, start:start + 1024] * FACTORS + TERMS
+        values = short[None, start:start + 1024] * FACTORS[:n] + TERMS[:n]
         np.minimum(low, (values ^ (values >> np.uint32(15))).min(axis=1), out=low)
     return low
 
@@ -67,10 +87,9 @@ def pack_low_bits(low: np.ndarray) -> bytes:
     return packed + bytes(-len(packed) % 8)
 
 
-def bucket_keys(low: np.ndarray) -> np.ndarray:
-    bands = low.reshape(BANDS, ROWS).astype(np.uint64)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in bands.T:
+def bucket_keys(low: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    key = np.arange(bands, dtype=np.uint64)
+    for column in low[:bands * rows].reshape(bands, rows).astype(np.uint64).T:
         key = mix(key * np.uint64(31) + column + np.uint64(1))
     return key.view(np.int64)
 
@@ -124,13 +143,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_wo
     row that has it. Null texts and texts without words are linked with nothing. Rows that repeat a
     doc_id and its text get equal answers. An empty table gives an empty one.
     """
+    bands, band_rows = banding(percent)
+
     def sketch(rows) -> Iterator[tuple]:
         for row in rows:
             shingles = shingle_set(row["text"], words)
             if len(shingles):
-                low = minima(shingles)
+                low = minima(shingles, max(MINIMA, bands * band_rows))
                 key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                yield row["doc_id"], len(shingles), key, bucket_keys(low), pack_low_bits(low)
+                yield row["doc_id"], len(shingles), key, bucket_keys(low, bands, band_rows), pack_low_bits(low[:MINIMA])
             else:
                 yield row["doc_id"], 0, None, None, None
 
