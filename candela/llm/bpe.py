@@ -4,8 +4,9 @@ A long text is cut into leaves, which Spark encodes in parallel. Neighbours are
 tree: a window around each join is encoded again, and grows until both sides agree exactly with the
 encoding of the joined text. Two kinds of agreement are proofs:
 
-- At a space that opens a word a pre-token starts, whatever stands around it. A window between two
-  such spaces therefore fits between what either half has outside of it.
+- At a space that opens a word a pre-token starts, whatever stands around it, and so it does between
+  letters, digits and other signs. A window between two such places therefore fits between what either
+  half has outside of it, unless a special string lies across one of them.
 - Inside one long pre-token the window's first and last token must be tokens of the halves. A token
   sequence is the encoding of its text if and only if each neighbouring pair is the encoding of that
   pair's text, and then this holds for every pair.
@@ -26,6 +27,9 @@ from candela.llm.piece_codes import PieceCodes, byte_symbols
 from candela.llm.texts import by_batch, whole_texts
 
 OPENING_SPACE = re.compile(r"(?= [^\s\x1c-\x1f])")
+#: Places where a pre-token starts in any text. Apostrophes may belong to the letters after them.
+SPLIT = regex.compile(r"""(?=\x20[^\s\x1c-\x1f]) | (?<=\p{L})(?=[^\s\p{L}\x1c-\x1f]) | (?<=\p{N})(?=[^\s\p{N}\x1c-\x1f])
+                          | (?<=[^\s\p{L}\p{N}'\x1c-\x1f])(?=[\p{L}\p{N}])""", regex.VERBOSE)
 OTHER_SPACE = re.compile(r" (?=\s|$)")
 #: Text that is part of one pre-token if it stands inside a longer run of its kind.
 ONE_RUN = regex.compile(r"\p{L}+|\p{N}+|[^\S\x1c-\x1f]+|[^\s\p{L}\p{N}'\x1c-\x1f]+")
@@ -73,19 +77,22 @@ class ByteBPE:
     def join(self, left: str, left_ids: bytes, right: str, right_ids: bytes, width: int = 64) -> bytes:
         """The ids of left + right, given the ids of either."""
         while width < max(len(left), len(right)):
-            joined = (self._between_spaces(left, left_ids, right, right_ids, width)
+            joined = (self._between_splits(left, left_ids, right, right_ids, width)
                       or self._inside_run(left, left_ids, right, right_ids, width))
             if joined:
                 return joined
             width *= 4
         return self.encode(left + right)
 
-    def _between_spaces(self, left, left_ids, right, right_ids, width) -> bytes | None:
-        before = [m.start() for m in OPENING_SPACE.finditer(left, max(0, len(left) - width))]
-        after = OPENING_SPACE.search(right, 0, width)
+    def _between_splits(self, left, left_ids, right, right_ids, width) -> bytes | None:
+        longest = max(map(len, self.codes.specials), default=0)
+        near, join = left[-width - longest:] + right[:width + longest], min(len(left), width + longest)
+        splits = [m.start() for m in SPLIT.finditer(near, max(0, join - width), join + width)
+                  if not any(s in near[max(0, m.start() - len(s) + 1):m.start() + len(s) - 1] for s in self.codes.specials)]
+        before, after = [i for i in splits if i < join - 1], [i for i in splits if i >= join]
         if not before or not after:
             return None
-        tail, head = left[before[0]:], right[:after.start()]
+        tail, head = near[before[0]:join], near[join:after[0]]
         return (left_ids[:len(left_ids) - len(self.encode(tail))] + self.encode(tail + head)
                 + right_ids[len(self.encode(head)):])
 
