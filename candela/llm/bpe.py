@@ -47,8 +47,8 @@ class ByteBPE:
     Token ids are bytes: little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer_file: str):
-        self.codes = PieceCodes(tokenizer_file)
+    def __init__(self, tokenizer_file: str, memory: int = 700_000):
+        self.codes = PieceCodes(tokenizer_file, memory)
         symbols = byte_symbols()
         vocabulary = self.codes.tokenizer.get_vocab(with_added_tokens=False)
         self.bytes_of = {i: bytes(symbols[c] for c in s) for s, i in vocabulary.items()
@@ -130,20 +130,21 @@ class ByteBPE:
         return doc_id, len(ids) // 4, ids, self.decode(ids)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 65_536) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 65_536,
+                      memory: int = 700_000) -> DataFrame:
     """doc_id, n_tokens, ids and decoded of every row's whole text.
 
     The ids are those of the tokenizers library for `tokenizer_file`, a byte-level BPE, as
     little-endian unsigned 32-bit integers; special strings inside a text become their token. decoded
     is the text that the ids stand for. Texts of more than `leaf_chars` characters are encoded in
-    parallel parts and joined. Null and empty texts have no ids and decode to an empty text. Repeated
+    parallel parts and joined. A task remembers the ids of up to `memory` frequent words. Null and empty texts have no ids and decode to an empty text. Repeated
     rows and ids give a row each; an empty table gives an empty one.
     """
     coders: list[ByteBPE] = []
 
     def coder() -> ByteBPE:
         if not coders:
-            coders.append(ByteBPE(tokenizer_file))
+            coders.append(ByteBPE(tokenizer_file, memory))
         return coders[0]
 
     def encode_whole(rows):

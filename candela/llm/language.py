@@ -128,16 +128,16 @@ def fit(docs: DataFrame) -> LanguageModel:
                          np.maximum((high - low) / 2, 1e-3))
 
 
-def identify(docs: DataFrame, held_out_part: int = 2, carried: str = "doc_id") -> DataFrame:
-    """`carried`, held_out, lang_pred, score and ambiguous of every row, from its whole text alone.
+def identify(docs: DataFrame, held_out_part: int = 2, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The carried columns, held_out, lang_pred, score and ambiguous of every row, from its whole text alone.
 
     Rows whose crc32 of doc_id modulo 4 is `held_out_part` are held out: the classifiers never see them.
     A null text or one without a letter is `und`; so is every text if no row has a label to learn from,
-    but then those with a letter are ambiguous. `carried` names the column that the answers stand beside.
+    but then those with a letter are ambiguous. `carried` names the columns that the answers stand beside.
     Repeated rows get equal answers; an empty table gives an empty one.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == held_out_part, F.lit(False))
-    docs = docs.select(F.col(carried), "text", "lang", held_out.alias("held_out"))
+    docs = docs.select(*{**dict.fromkeys(carried), "text": None, "lang": None}, held_out.alias("held_out"))
     model = fit(docs.where("NOT held_out"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,9 +145,9 @@ def identify(docs: DataFrame, held_out_part: int = 2, carried: str = "doc_id") -
             for part in slices(batch):
                 answers = zip(*(model.predict(text or "") for text in part["text"].to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [part[carried], part["held_out"], *(pa.array(c, f.type) for c, f in zip(answers, ANSWER))],
-                    [carried, "held_out", *ANSWER.names])
+                    [*(part[c] for c in carried), part["held_out"], *(pa.array(c, f.type) for c, f in zip(answers, ANSWER))],
+                    [*carried, "held_out", *ANSWER.names])
 
-    schema = (docs.select(carried, "held_out").schema.add("lang_pred", "string").add("score", "double")
+    schema = (docs.select(*carried, "held_out").schema.add("lang_pred", "string").add("score", "double")
               .add("ambiguous", "boolean"))
-    return docs.select(carried, "held_out", "text").mapInArrow(predict, schema)
+    return docs.select(*dict.fromkeys([*carried, "held_out", "text"])).mapInArrow(predict, schema)

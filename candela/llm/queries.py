@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candela.llm import (
     bpe, decontamination, language, near_duplicates, repeated_bytes, repeated_words, secret_scan, token_counts,
-    token_files, vector_search,
+    token_files, toxicity, vector_search,
 )
 from candela.llm.texts import table
 
@@ -83,3 +83,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.decontaminate(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         digest(F.array_join("items", ",")).alias("items_sha256"), "contaminated")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled ones that are not held out."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
