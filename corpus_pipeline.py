@@ -20,9 +20,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     If there is nothing to learn languages from, all texts with a letter stay.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "lang")
-    found = language.identify(rows, carried="row")
-    return found.where(f"lang_pred <> '{language.UNKNOWN}' OR ambiguous").select("row.*")
+    # The text goes to the Python workers once, beside all other columns.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = language.identify(docs.select(others, "doc_id", "text", "lang"), carried=("row", "text"))
+    return (found.where(f"lang_pred <> '{language.UNKNOWN}' OR ambiguous")
+            .select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +55,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of the texts, and the texts that these ids decode to."""
-    return bpe.encode_and_decode(docs, tokenizer("byte_bpe_50k.json"))
+    return bpe.encode_and_decode(docs, tokenizer("byte_bpe_50k.json"), memory=150_000)
 
 
 STAGES = [
