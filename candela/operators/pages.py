@@ -66,7 +66,7 @@ def quarantine(pages: DataFrame) -> DataFrame:
             .select("page_id", "request_id", "page_no", "status", "reason", (~F.col("counted")).alias("superseded")))
 
 
-def explode_candles(rows: Column) -> Column:
+def candle_structs(rows: Column) -> Column:
     """Candle arrays to structs in the stored column order (without symbol and interval)."""
     def one(r: Column) -> Column:
         fields = {OPEN_TIME: tf.from_epoch_ms(jv.integer_field(r, 0)),
@@ -76,7 +76,7 @@ def explode_candles(rows: Column) -> Column:
             fields[name] = jv.decimal_field(r, i)
         ordered = [c for c in CANDLE_COLUMNS if c in fields]
         return F.struct(*[fields[c].alias(c) for c in ordered])
-    return F.explode(F.transform(rows, one))
+    return F.transform(rows, one)
 
 
 def decode(pages_with_rows: DataFrame, symbol: str = "symbol", interval: str = "interval",
@@ -84,7 +84,7 @@ def decode(pages_with_rows: DataFrame, symbol: str = "symbol", interval: str = "
     """One typed candle row per element of each usable page, tagged with ``keep`` columns."""
     c = pages_with_rows.filter(F.col("rows").isNotNull()).select(
         *keep, F.col(symbol).alias(SYMBOL), F.col(interval).alias(INTERVAL), "fetched_at",
-        explode_candles(F.col("rows")).alias("c"))
+        F.explode(candle_structs(F.col("rows"))).alias("c"))
     return c.select(*keep, "fetched_at", *[F.col(f"c.{x}").alias(x) if x not in (SYMBOL, INTERVAL) else F.col(x)
                                            for x in CANDLE_COLUMNS])
 
