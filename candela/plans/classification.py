@@ -73,6 +73,15 @@ def forest_train_predict(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def saved_forest(spark: SparkSession, folder: str) -> str:
+    """Fits the forest on the training side and saves it; returns where."""
+    model, _, data = fit_and_score(table(spark, folder, "training_rows"))
+    data.unpersist()
+    path = fresh_path(spark, "forest")
+    ml.save(model, path)
+    return path
+
+
 def feature_importance_rank(spark: SparkSession, folder: str) -> DataFrame:
     model, _, data = fit_and_score(table(spark, folder, "training_rows"))
     data.unpersist()
