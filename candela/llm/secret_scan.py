@@ -23,8 +23,8 @@ FORMS = [
     ("hex", "[0-9a-f]{32,}", 0, 32),
 ]
 KINDS = [*(form[0] for form in FORMS), "random"]
-#: Strings that are tested for randomness.
-ENCODED = "[A-Za-z0-9+/]{24,}"
+#: Strings that are tested for randomness: whole runs of base64, else of its URL-safe form, else parts of them.
+ENCODED = "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{24,}+(?![_-])|[A-Za-z0-9_-]{24,}|[A-Za-z0-9+/]{24,}"
 #: Pattern of strings in an encoding, and its characters in order. The first that fits counts; the last
 #: fits every string.
 ENCODINGS = [
@@ -34,6 +34,7 @@ ENCODINGS = [
     ("^[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
     ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("[_-]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
 #: Bands of length end with these numbers of characters.
@@ -78,8 +79,8 @@ def upper_tail(z: Column) -> Column:
 def is_random(part: Column) -> Column:
     """The p-value of the randomness tests for a string: small if it isn't random.
 
-    Null if the string has no digit. The least of the three p-values counts, times
-    three for having looked three times.
+    Null for a string without digits whose upper-case letters stand as in words and joined names. The
+    least of the three p-values counts, times three for having looked three times.
     """
     letters = F.coalesce(*(F.when(part.rlike(form), F.lit(characters)) for form, characters in ENCODINGS))
 
@@ -104,7 +105,8 @@ def is_random(part: Column) -> Column:
         return F.least(F.lit(1.0), 3 * F.least(upper_tail(uniform), 2 * upper_tail(runs), 2 * upper_tail(serial)))
 
     places = F.transform(F.split(part, ""), lambda c: (F.instr(letters, c) - 1).cast("double"))
-    return F.when(part.rlike("[0-9]"), let(let(places, measure), test))
+    mixed = F.least(*(F.regexp_count(part, F.lit(pair)) for pair in ("[a-z](?=[A-Z])", "[A-Z](?=[A-Z])"))) >= 3
+    return F.when(part.rlike("[0-9]") | mixed, let(let(places, measure), test))
 
 
 def with_candidates(rows: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def dismissal_limits(rows: DataFrame) -> dict[int, float]:
 
 
 def with_secrets(docs: DataFrame) -> DataFrame:
-    """Adds `secrets` to rows with a `text`: (start, kind, end) of each one, in this order.
+    """Each row with a `text` as the struct `row`, and its `secrets`: (start, kind, end) of each one, in this order.
 
     Places are in characters, ends exclusive; kind is a place in KINDS. Secrets of the last kind,
     `random`, don't overlap those that the patterns find. A null text has none.
@@ -162,7 +164,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
         return above & ~F.exists("by_form", lambda s: (s.start < c.end) & (s.end > c.start))
 
     others = F.transform(F.filter("candidates", taken_for_random), secret(len(FORMS)))
-    return rows.select("row.*", F.array_sort(F.concat("by_form", others)).alias("secrets"))
+    return rows.select("row", F.array_sort(F.concat("by_form", others)).alias("secrets"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     base = F.filter("secrets", lambda s: s.kind < len(FORMS))
     return with_secrets(docs.select("doc_id", "text")).select(
-        "doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:-1])),
+        "row.doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:-1])),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
         count(len(FORMS)).alias("n_random"))
 
@@ -190,10 +192,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The rows with every secret in `text` replaced by `mark`; overlapping ones share a mark."""
     def cut(state: Column, secret: Column) -> Column:
-        gap = F.substring("text", state.at + 1, F.greatest(F.lit(0), secret.start - state.at))
+        gap = F.substring("row.text", state.at + 1, F.greatest(F.lit(0), secret.start - state.at))
         new = F.when(secret.start >= state.at, F.concat(state.text, gap, F.lit(mark))).otherwise(state.text)
         return F.struct(F.greatest(state.at, secret.end).alias("at"), new.alias("text"))
 
     left = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                       lambda s: F.concat(s.text, F.substring("text", s.at + 1, F.length("text"))))
-    return with_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, left).otherwise(F.col("text"))).drop("secrets")
+                       lambda s: F.concat(s.text, F.substring("row.text", s.at + 1, F.length("row.text"))))
+    text = F.when(F.size("secrets") > 0, left).otherwise(F.col("row.text")).alias("text")
+    return with_secrets(docs).select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with two cover trees.
 
 Queries and vectors are dealt into blocks, and every block of queries meets every block of vectors in
-a task. There both are indexed by a cover tree: each node has a centre and a covering radius that
-holds all its points. For nodes Q and P with centres q, p and radii r, s no pair can score more than
-q.p + r|p| + s|q| + rs, so a pair of nodes is passed over when that is below the worst k-th best
+a task. There both are indexed by a cover tree: each node has one of its points as centre and a covering
+radius that holds all of them. For nodes Q and P with centres q, p and radii r, s no pair can score more
+than q.p + r|p| + s|q| + rs, so a pair of nodes is passed over when that is below the worst k-th best
 score in Q. Spark merges the blocks' best scores.
 """
 
@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Points of a leaf, whose scores are computed together.
+#: Points that are scored together, and that need no further nodes.
 LEAF = 256
-#: Children of a node at most.
-FANOUT = 8
+#: How many times smaller the covering radius is a level further down.
+SHRINK = 1.3
+#: Points that the children of a node must have on average. Points that all stand apart stay in one leaf.
+SHARE = 16
 
 
 @dataclass
@@ -31,26 +33,28 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def cover_tree(points: np.ndarray, places: np.ndarray | None = None) -> Node:
-    """A tree over rows of `points`: a node's children are centred on points that lie far apart."""
+def cover_tree(points: np.ndarray, places: np.ndarray | None = None, top: int = 0) -> Node:
+    """The cover tree over rows of `points`, centred on row `top`.
+
+    The children cover a node's points with a radius `SHRINK` times smaller. The first keeps its centre,
+    each further one is centred on the point farthest from all centres so far, so that siblings are farther
+    apart than that radius. Equal points stay in one leaf, and so do those that need too many children.
+    """
     places = np.arange(len(points)) if places is None else places
-    own = points[places]
-    centre = own.mean(axis=0)
-    far = np.sqrt(((own - centre) ** 2).sum(axis=1))
-    node = Node(places, centre, float(far.max(initial=0)), float(np.sqrt(centre @ centre)))
-    if len(places) <= LEAF or node.radius == 0:
+    own, centre = points[places], points[top]
+    nearest = np.sqrt(((own - centre) ** 2).sum(axis=1))
+    node = Node(places, centre, float(nearest.max()), float(np.sqrt(centre @ centre)))
+    if len(places) <= LEAF or not 0 < node.radius < np.inf:
         return node
-    nearest, owner = np.full(len(places), np.inf), np.zeros(len(places), int)
-    pick = int(far.argmax())
-    for child in range(FANOUT):
-        distance = ((own - own[pick]) ** 2).sum(axis=1)
+    tops, owner = [top], np.zeros(len(places), int)
+    while nearest[pick := int(nearest.argmax())] > node.radius / SHRINK:
+        distance = np.sqrt(((own - own[pick]) ** 2).sum(axis=1))
         closer = distance < nearest
-        nearest[closer], owner[closer] = distance[closer], child
-        pick = int(nearest.argmax())
-        if nearest[pick] <= (node.radius / 2) ** 2:
-            break
-    parts = [places[owner == child] for child in range(FANOUT)]
-    node.children = [cover_tree(points, part) for part in parts if len(part)]
+        nearest[closer], owner[closer] = distance[closer], len(tops)
+        tops.append(int(places[pick]))
+        if len(tops) * SHARE > len(places):
+            return node
+    node.children = [cover_tree(points, places[owner == child], centre) for child, centre in enumerate(tops)]
     return node
 
 
@@ -73,7 +77,9 @@ class DualTreeSearch:
         if self.highest(q, p) < self.scores[q.places, -1].min():
             return
         if not q.children and not p.children:
-            self.score(q.places, p.places)
+            for i in range(0, len(q.places), LEAF):
+                for j in range(0, len(p.places), LEAF):
+                    self.score(q.places[i:i + LEAF], p.places[j:j + LEAF])
         elif q.children and (not p.children or q.radius > p.radius):
             for child in q.children:
                 self.compare(child, p)
@@ -83,6 +89,10 @@ class DualTreeSearch:
 
     def score(self, q: np.ndarray, p: np.ndarray) -> None:
         scores = self.queries[q] @ self.vectors[p].T
+        better = np.flatnonzero(scores.max(axis=1) >= self.scores[q, -1])
+        if not len(better):
+            return
+        q, scores = q[better], scores[better]
         ids = np.broadcast_to(self.vector_ids[p], scores.shape)
         scores = np.where(ids == self.query_ids[q][:, None], -np.inf, scores)
         scores, ids = np.hstack([self.scores[q], scores]), np.hstack([self.found[q], ids])
