@@ -77,7 +77,7 @@ def candle_docs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = pg.with_reason(docs, body="content", status=None)
     arrays = checked.filter(F.col("reason").isNull() | F.col("reason").isin("bad_arity", "bad_number"))
     quarantine = arrays.filter(F.col("reason").isNotNull()).select("doc_name", "reason")
-    rows = arrays.filter(F.col("rows").isNotNull()).select("doc_name", pg.explode_candles(F.col("rows")).alias("c"))
+    rows = arrays.filter(F.col("rows").isNotNull()).select("doc_name", F.explode(pg.candle_structs(F.col("rows"))).alias("c"))
     wire = [(OPEN_TIME, "open_time"), (OPEN, "open"), (HIGH, "high"), (LOW, "low"), (CLOSE, "close"),
             (VOLUME, "volume"), (CLOSE_TIME, "close_time"), (QUOTE_VOLUME, "quote_asset_volume"),
             (TRADES, "number_of_trades"), (TAKER_BASE, "taker_buy_base_asset_volume"),
