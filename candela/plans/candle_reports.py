@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import candles as cd
+from candela.operators.indicators import indicators
 from candela.operators import trades as tr
 from candela.operators.prepare import minmax_scale
 from candela.plans.tables import table, written
@@ -237,3 +238,8 @@ CANDLE_UPSERT_FROM_TRADES_SQL = f"""
 def candle_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Simple and log returns of every stored series, the first step of feature work on prices."""
     return cd.returns(table(spark, folder, "candles"))
+
+
+def candle_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving average, volatility and relative strength of every stored candle, as features for charts and models."""
+    return indicators(table(spark, folder, "candles"))
