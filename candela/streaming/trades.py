@@ -15,22 +15,29 @@ from candela.streaming.common import rewrite_keyed, run, use_disk_state
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "quantity", "taker_buy"]
 
 
-def trade_dedup(trades_stream: DataFrame, table_path: str, checkpoint: str,
-                processing_time: str | None = None) -> StreamingQuery:
-    """Appends each trade_id once to a table partitioned by UTC day of ts.
+def append_new_trades(df: DataFrame, table_path: str) -> list:
+    """Appends the trades of a batch that the table at ``table_path`` lacks; returns the UTC days of the batch.
 
     A redelivered copy is identical to its original, so it lands in the same
-    day; each batch is anti-joined with only the days it touches. A replayed
+    day; the batch is anti-joined with only the days it touches. A replayed
     batch finds its rows already stored and appends nothing, so no state
     store has to hold every trade id."""
+    spark = df.sparkSession
+    with_day = df.select(*TRADE_COLUMNS).withColumn("day", tf.utc_day(F.col("ts")))
+    days = [r["day"] for r in with_day.select("day").distinct().collect()]
+    new = with_day.dropDuplicates(["trade_id"])
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path).filter(F.col("day").isin(days)).select("trade_id", "day")
+        new = new.join(stored, ["trade_id", "day"], "left_anti")
+    new.write.mode("append").partitionBy("day").parquet(table_path)
+    return days
+
+
+def trade_dedup(trades_stream: DataFrame, table_path: str, checkpoint: str,
+                processing_time: str | None = None) -> StreamingQuery:
+    """Appends each trade_id once to a table partitioned by UTC day of ts (see :func:`append_new_trades`)."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        new = df.select(*TRADE_COLUMNS).dropDuplicates(["trade_id"]).withColumn("day", tf.utc_day(F.col("ts")))
-        if path_exists(spark, table_path):
-            days = [r["day"] for r in new.select("day").distinct().collect()]
-            stored = spark.read.parquet(table_path).filter(F.col("day").isin(days)).select("trade_id", "day")
-            new = new.join(stored, ["trade_id", "day"], "left_anti")
-        new.write.mode("append").partitionBy("day").parquet(table_path)
+        append_new_trades(df, table_path)
 
     return run(trades_stream.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
@@ -43,18 +50,19 @@ def trades_to_candles(trades_stream: DataFrame, table_path: str, checkpoint: str
                       processing_time: str | None = None) -> StreamingQuery:
     """One-minute candles kept current while trades arrive, late trades included.
 
-    Streaming de-duplication and aggregation keep their state in the
-    checkpoint (no watermark: a late trade still updates its minute); update
-    mode emits each changed candle whole, and the batch replaces those keys in
-    the table's day partitions (one partition per UTC day for all symbols, so
-    a batch rewrites a few large partitions rather than many small ones)."""
-    use_disk_state(trades_stream.sparkSession)
-    candles = candles_from_trades(trades_stream, "1m", dedupe=True)
+    The unique trades are kept beside the stream's progress, in the checkpoint
+    folder, by UTC day. Each batch adds its new ones, builds the candles of the
+    days it touches anew and replaces their keys in the table's day partitions
+    (one partition per UTC day for all symbols, so a batch rewrites a few large
+    partitions rather than many small ones). A replayed batch builds the same
+    candles again."""
+    kept = f"{checkpoint.rstrip('/')}/unique-trades"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        incoming = df.select(*CANDLE_COLUMNS).withColumn(OPEN_DAY, tf.utc_day(F.col(OPEN_TIME)))
-        days = [r[OPEN_DAY] for r in incoming.select(OPEN_DAY).distinct().collect()]
+        days = append_new_trades(df, kept)
+        touched = spark.read.parquet(kept).filter(F.col("day").isin(days))
+        incoming = candles_from_trades(touched, "1m", dedupe=False).withColumn(OPEN_DAY, tf.utc_day(F.col(OPEN_TIME)))
         if path_exists(spark, table_path):
             stored = spark.read.parquet(table_path).filter(F.col(OPEN_DAY).isin(days))
             merged = stored.join(incoming.select(*CANDLE_KEY), CANDLE_KEY, "left_anti") \
@@ -67,7 +75,7 @@ def trades_to_candles(trades_stream: DataFrame, table_path: str, checkpoint: str
          .option("partitionOverwriteMode", "dynamic").partitionBy(OPEN_DAY).parquet(table_path))
         remove_own_path(spark, stage)
 
-    return run(candles.writeStream.outputMode("update").foreachBatch(batch), checkpoint, processing_time)
+    return run(trades_stream.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
 def read_candles(spark: SparkSession, table_path: str) -> DataFrame:

@@ -87,3 +87,10 @@ def test_page_poll_survives_a_restart(spark, data_root):
         sp.candle_poll(stream, requests, stored, stream_path, log, ckpt)
     a, b = rows_of_spark(ct.read(spark, stream_path)), rows_of_spark(ct.read(spark, batch_path))
     assert a == b, diff(a, b)
+
+
+def test_minute_candles_keep_no_trade_in_stream_state(spark):
+    landing, out = fresh_path(spark, "landing"), fresh_path(spark, "out")
+    spark.createDataFrame(made_up_trades(), SCHEMA).coalesce(1).write.parquet(landing)
+    query = st.trades_to_candles(spark.readStream.schema(SCHEMA).parquet(landing), out, fresh_path(spark, "ckpt"))
+    assert not query.lastProgress["stateOperators"]
