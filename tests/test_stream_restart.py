@@ -14,6 +14,7 @@ from candela.plans import ingestion
 from candela.plans.tables import table
 from candela.session import fresh_path
 from candela.sources import candle_table as ct
+from candela.streaming import csvfiles
 from candela.streaming import pages as sp
 from candela.streaming import trades as st
 from tests.compare import diff, rows_of_spark
@@ -94,3 +95,14 @@ def test_minute_candles_keep_no_trade_in_stream_state(spark):
     spark.createDataFrame(made_up_trades(), SCHEMA).coalesce(1).write.parquet(landing)
     query = st.trades_to_candles(spark.readStream.schema(SCHEMA).parquet(landing), out, fresh_path(spark, "ckpt"))
     assert not query.lastProgress["stateOperators"]
+
+
+def test_waiting_csv_files_are_taken_up_together(spark):
+    landing, out = fresh_path(spark, "landing"), fresh_path(spark, "out")
+    # Made-up exports: 30 files of one record each.
+    lines = spark.range(30, numPartitions=30).select(F.concat(
+        F.lit("row_id,column1,column2,column3,target,note\n"), F.col("id"), F.lit(",1.5,2.5,3,1,x")).alias("value"))
+    lines.write.text(landing)
+    query = csvfiles.csv_ingest(spark, landing, out, fresh_path(spark, "ckpt"))
+    assert query.lastProgress["batchId"] == 0
+    assert sorted(r["row_id"] for r in csvfiles.read_table(spark, out).collect()) == list(range(30))
