@@ -50,3 +50,10 @@ def test_saved_model_predicts_the_same(spark):
     a = {r["row_id"]: r["prediction"] for r in ml.predict(model, rows).collect()}
     b = {r["row_id"]: r["prediction"] for r in ml.predict(ml.load(path), rows).collect()}
     assert a == b
+
+
+def test_rows_of_one_partition_are_spread_for_fitting(spark):
+    rows = spark.range(1000).repartition(8, F.lit(1))
+    spread = ml.spread(rows, rows_per_partition=100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110
