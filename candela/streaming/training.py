@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import prepare as pr
+from candela.session import fresh_path, remove_own_path
 from candela.streaming.common import append_batch, read_log, run, use_disk_state
 
 FILLED = ["column1", "column2", "column3"]
@@ -27,7 +28,8 @@ def prepare_arriving(rows: DataFrame, out: str, carry: str, checkpoint: str,
     Rows arrive in order of row_id, in batches of any size. The stream's state holds the smallest row_id
     of each distinct row, so a row is new if its row_id lies above all kept before. Its gaps take the last
     value above them; the table at `carry` has those that earlier batches end with. Both tables have a part for
-    each batch, which a batch that runs again writes anew."""
+    each batch, which a batch that runs again writes anew. The new rows of a batch are staged as files first: every
+    task that works on the state's own rows reports the figures of all state stores to the driver."""
     use_disk_state(rows.sparkSession)
     typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in ROWS.fields if f.name in ("row_id", *WHOLE_ROW)])
     distinct = pr.nan_to_null(typed).groupBy(*WHOLE_ROW).agg(F.min("row_id").alias("row_id"))
@@ -36,7 +38,9 @@ def prepare_arriving(rows: DataFrame, out: str, carry: str, checkpoint: str,
         spark = batch.sparkSession
         last = read_log(spark, carry, CARRY).where(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
         new = batch if last is None else batch.where(F.col("row_id") > last["row_id"])
-        new = new.persist()
+        stage = fresh_path(spark, "arrived-rows")
+        new.write.parquet(stage)
+        new = spark.read.schema(ROWS).parquet(stage).select("row_id", *WHOLE_ROW)
         filled = pr.forward_fill(new, "row_id", FILLED)
         if last is not None:
             filled = filled.withColumns({c: F.coalesce(c, F.lit(last[c]).cast(ROWS[c].dataType)) for c in FILLED})
@@ -46,7 +50,7 @@ def prepare_arriving(rows: DataFrame, out: str, carry: str, checkpoint: str,
         if last is not None:
             ends = ends.select(*[F.coalesce(c, F.lit(last[c]).cast(CARRY[c].dataType)).alias(c) for c in ends.columns])
         append_batch(ends.where("row_id IS NOT NULL"), carry, batch_id)
-        new.unpersist()
+        remove_own_path(spark, stage)
 
     return run(distinct.writeStream.outputMode("update").foreachBatch(fill), checkpoint, processing_time)
 

@@ -34,6 +34,21 @@ def test_live_features_equal_those_of_the_batch(spark, tmp_path):
         assert found == want
 
 
+def test_arrived_rows_are_filled_from_files(spark, tmp_path, monkeypatch):
+    fill, read = pr.forward_fill, []
+
+    def noting(rows, *args):
+        read.append(rows.inputFiles())
+        return fill(rows, *args)
+
+    monkeypatch.setattr(training.pr, "forward_fill", noting)
+    landing, out, carry, ckpt = (str(tmp_path / part) for part in ("in", "out", "carry", "ckpt"))
+    df = spark.createDataFrame([(0, 1.0, 2.0, 3, 1), (1, None, 4.0, 5, 0)], ROWS)
+    df.write.parquet(landing)
+    training.prepare_arriving(spark.readStream.schema(df.schema).parquet(landing), out, carry, ckpt)
+    assert read and read[0] and all("arrived-rows" in path for path in read[0])
+
+
 def start_of(day):
     return cs.to_ms(dt.datetime(2024, 3, day))
 
