@@ -57,3 +57,21 @@ def test_rows_of_one_partition_are_spread_for_fitting(spark):
     spread = ml.spread(rows, rows_per_partition=100)
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 10 and max(sizes) <= 110
+
+
+def test_many_rows_are_fitted_as_weighted_groups(spark):
+    rows = made_up_rows(spark, n=6000)
+    train, test = rows.filter(F.col("row_id") % 5 != 0), rows.filter(F.col("row_id") % 5 == 0)
+    model = ml.fit(train, FEATURES, drawn_singly=1000, trees=30, depth=8)
+    path = fresh_path(spark, "model-test")
+    ml.save(model, path)
+    accuracy = F.avg((F.col("prediction") == F.col("target")).cast("double"))
+    assert ml.predict(ml.load(path), test).select(accuracy).first()[0] > 0.9
+    assert [r["feature"] for r in ml.importances(model, FEATURES).collect()][-1] == "noise"
+
+
+def test_groups_of_alike_rows_stand_for_every_row(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("a"), F.when(F.col("id") > 0, 1.0).alias("b"))
+    groups = ml.alike_together(rows, ["a", "b"], rows_per_group=10).collect()
+    assert abs(sum(r["weight"] for r in groups) - 1000) < 1e-6
+    assert max(r["weight"] for r in groups) <= 10 and len(groups) == 34 + 34 + 34 + 1
