@@ -106,3 +106,15 @@ def test_waiting_csv_files_are_taken_up_together(spark):
     query = csvfiles.csv_ingest(spark, landing, out, fresh_path(spark, "ckpt"))
     assert query.lastProgress["batchId"] == 0
     assert sorted(r["row_id"] for r in csvfiles.read_table(spark, out).collect()) == list(range(30))
+
+
+def test_arriving_pages_are_decoded_before_they_are_logged(spark):
+    # Made-up pages: one with two candles, one that the service answered with an error, one without candles.
+    candle = '[%d,"1","2","1","2","5",%d,"7",3,"1","1","0"]'
+    bodies = [(1, 200, f"[{candle % (0, 59999)},{candle % (60000, 119999)}]"), (2, 500, "oops"), (3, 200, "[]")]
+    pages = spark.createDataFrame([(i, 9, i, "AAA", "1m", 0, 119999, T0, status, body) for i, status, body in bodies],
+                                  "page_id long, request_id long, page_no int, symbol string, interval string, start_ms long, "
+                                  "end_ms long, fetched_at timestamp, status int, body string")
+    logged = sp.page_candles(pages).select("page_id", "usable", F.unix_millis("fecha_hora_apertura_dt"), "monto_cierre_val")
+    assert sorted(map(tuple, logged.collect()), key=repr) == [
+        (1, True, 0, 2.0), (1, True, 60000, 2.0), (2, False, None, None), (3, True, None, None)]
